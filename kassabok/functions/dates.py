@@ -18,7 +18,7 @@ def parse_iso_day(text: Column) -> Column:
     """The date named by text written exactly as YYYY-MM-DD, or null for anything else
     (other separators, missing zero padding, a time part, impossible days, year 0)."""
     well_formed = text.rlike(ISO_DAY) & (F.substring(text, 1, 4) != F.lit("0000"))
-    return F.when(well_formed, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(well_formed, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def as_date(value) -> dt.date:

@@ -1,0 +1,119 @@
+"""Per-key state functions for applyInPandasWithState.
+
+Rows reach a key unordered and in chunks, so each call sorts them by seq. Submissions take
+effect in increasing seq and a redelivered seq is an exact copy of an earlier one, so a row
+whose seq is not above the key's last applied seq is a redelivery and is skipped. State is
+never expired: balances and totals are kept for the life of the query. Money is carried as
+integer cents, exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import Decimal
+from itertools import accumulate
+
+import pandas as pd
+from pyspark.sql import types as T
+
+CENT = Decimal("0.01")
+
+# State of one user: balance in cents, rows counted, last applied seq.
+USER_STATE = T.StructType(
+    [T.StructField("cents", T.LongType()), T.StructField("count", T.LongType()), T.StructField("last_seq", T.LongType())]
+)
+
+# One output row per newly applied submission of a user.
+USER_UPDATES = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("amount", T.DecimalType(10, 2)),
+        T.StructField("balance", T.DecimalType(20, 2)),
+        T.StructField("tx_count", T.LongType()),
+    ]
+)
+
+# State of one (user, year, month): income and expense in cents, last applied seq.
+MONTH_STATE = T.StructType(
+    [T.StructField("income", T.LongType()), T.StructField("expense", T.LongType()), T.StructField("last_seq", T.LongType())]
+)
+
+MONTH_TOTALS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("total_income", T.DecimalType(20, 2)),
+        T.StructField("total_expense", T.DecimalType(20, 2)),
+        T.StructField("last_seq", T.LongType()),
+    ]
+)
+
+
+def _cents(value) -> int:
+    return int((Decimal(value) / CENT).to_integral_value())
+
+
+def _from_cents(cents: int) -> Decimal:
+    return Decimal(cents) * CENT
+
+
+def _fresh_rows(chunks: Iterator[pd.DataFrame], last_seq) -> pd.DataFrame:
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
+    if last_seq is not None:
+        pdf = pdf[pdf["seq"] > last_seq]
+    return pdf
+
+
+def user_balances(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Apply a user's accepted submissions in seq order on top of their opening balance and
+    emit the balance and row count after each one. Input columns: seq, amount,
+    opening_balance, opening_count."""
+    (user_id,) = key
+    cents, count, last_seq = state.get if state.exists else (None, None, None)
+    pdf = _fresh_rows(chunks, last_seq)
+    if pdf.empty:
+        return
+    if cents is None:
+        first = pdf.iloc[0]
+        cents = 0 if pd.isna(first["opening_balance"]) else _cents(first["opening_balance"])
+        count = 0 if pd.isna(first["opening_count"]) else int(first["opening_count"])
+    steps = [_cents(a) for a in pdf["amount"]]
+    running = list(accumulate(steps, initial=cents))[1:]
+    counts = list(range(count + 1, count + len(steps) + 1))
+    state.update((running[-1], counts[-1], int(pdf["seq"].iloc[-1])))
+    yield pd.DataFrame(
+        {
+            "seq": pdf["seq"].astype("int64").to_numpy(),
+            "user_id": [user_id] * len(steps),
+            "amount": list(pdf["amount"]),
+            "balance": [_from_cents(c) for c in running],
+            "tx_count": counts,
+        }
+    )
+
+
+def month_totals(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Add a (user, year, month)'s newly accepted amounts to its income and expense and emit
+    the updated totals (streamed rows only; stored rows are added by the reader)."""
+    user_id, year, month = key
+    income, expense, last_seq = state.get if state.exists else (0, 0, None)
+    pdf = _fresh_rows(chunks, last_seq)
+    if pdf.empty:
+        return
+    for amount in pdf["amount"]:
+        c = _cents(amount)
+        if c >= 0:
+            income += c
+        else:
+            expense -= c
+    last_seq = int(pdf["seq"].iloc[-1])
+    state.update((income, expense, last_seq))
+    yield pd.DataFrame(
+        {
+            "user_id": [user_id], "year": [year], "month": [month],
+            "total_income": [_from_cents(income)], "total_expense": [_from_cents(expense)], "last_seq": [last_seq],
+        }
+    )
