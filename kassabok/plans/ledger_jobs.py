@@ -261,3 +261,117 @@ def delete_categories_cascade(
     out_root = out_root or work_dir(spark, "delete_categories_cascade")
     kept = _write_ledger(spark, cascade.delete_categories(load_ledger(spark, root), category_ids), out_root)
     return cascade.table_counts(kept, "rows_remaining")
+
+
+# Reference SQL (DuckDB) for the ingest jobs, over the input tables as stored.
+
+# Every submission checked, signed and numbered: the outcome record_transactions reports.
+RECORD_TRANSACTIONS_SQL = """
+WITH s AS (SELECT DISTINCT ON (seq) * FROM tx_submissions ORDER BY seq),
+c AS (
+  SELECT s.*,
+    CASE WHEN s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM budget_users WHERE user_id IS NOT NULL)
+           THEN 'bad_user'
+         WHEN s.category_id IS NULL
+              OR s.category_id NOT IN (SELECT category_id FROM budget_categories WHERE category_id IS NOT NULL)
+           THEN 'bad_category'
+         WHEN s.date IS NULL OR NOT regexp_full_match(s.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              OR try_strptime(s.date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+         WHEN s.amount IS NULL OR isnan(s.amount) OR isinf(s.amount)
+              OR abs(TRY_CAST(CAST(s.amount AS VARCHAR) AS DECIMAL(38,2))) > 99999999.99 THEN 'bad_amount'
+         WHEN s.tx_type IS NULL THEN 'bad_type'
+         WHEN length(s.description) > 255 THEN 'bad_description' END AS reason
+  FROM s),
+a AS (
+  SELECT c.*, reason IS NULL AS accepted,
+         CASE WHEN reason IS NULL THEN CAST(CASE WHEN lower(tx_type) = 'expense' THEN -1 ELSE 1 END
+              * abs(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,2))) AS DECIMAL(10,2)) END AS signed
+  FROM c),
+n AS (
+  SELECT a.*,
+         CASE WHEN accepted THEN (SELECT coalesce(max(tx_id), 0) FROM budget_transactions)
+              + row_number() OVER (PARTITION BY accepted ORDER BY seq) END AS tx_id,
+         CASE WHEN accepted THEN
+           coalesce((SELECT sum(amount) FROM budget_transactions t WHERE t.user_id = a.user_id), 0)
+           + sum(signed) OVER (PARTITION BY accepted, user_id ORDER BY seq) END AS bal
+  FROM a)
+SELECT seq, tx_id, user_id, category_id,
+       CASE WHEN accepted THEN CAST(date AS DATE) END AS date, signed AS amount,
+       CAST(bal AS DECIMAL(16,2)) AS balance, accepted, reason, coalesce(bal < 0, false) AS warned
+FROM n
+"""
+
+# Submissions per outcome and the distinct users each affects.
+REJECTION_SUMMARY_SQL = f"""
+WITH o AS ({RECORD_TRANSACTIONS_SQL})
+SELECT coalesce(reason, 'accepted') AS reason, count(*) AS submissions, count(DISTINCT user_id) AS users
+FROM o GROUP BY ALL
+"""
+
+# Every sign-up's outcome with the user id it is given.
+ADD_USERS_SQL = """
+WITH c AS (
+  SELECT *, lower(strip_accents(email)) AS ek,
+         CASE WHEN name IS NULL THEN 'name_missing' WHEN length(name) > 100 THEN 'name_too_long'
+              WHEN length(email) > 100 THEN 'email_too_long' END AS r1
+  FROM user_signups),
+f AS (SELECT ek, min(seq) AS first_seq FROM c WHERE r1 IS NULL AND email IS NOT NULL GROUP BY ek),
+o AS (
+  SELECT c.*,
+         CASE WHEN r1 IS NOT NULL THEN r1
+              WHEN email IS NOT NULL AND (c.ek IN (SELECT lower(strip_accents(email)) FROM budget_users
+                                                   WHERE email IS NOT NULL)
+                                          OR f.first_seq <> c.seq) THEN 'email_taken' END AS reason
+  FROM c LEFT JOIN f ON f.ek = c.ek)
+SELECT seq,
+       CASE WHEN reason IS NULL THEN (SELECT coalesce(max(user_id), 0) FROM budget_users)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS user_id,
+       name, email, reason IS NULL AS accepted, reason
+FROM o
+"""
+
+# Every category request's outcome with the category id it is given.
+ADD_CATEGORIES_SQL = """
+WITH o AS (
+  SELECT *,
+         CASE WHEN user_id IS NULL THEN 'user_missing'
+              WHEN user_id NOT IN (SELECT user_id FROM budget_users WHERE user_id IS NOT NULL) THEN 'unknown_user'
+              WHEN name IS NULL THEN 'name_missing' WHEN length(name) > 50 THEN 'name_too_long' END AS reason
+  FROM category_requests)
+SELECT seq,
+       CASE WHEN reason IS NULL THEN (SELECT coalesce(max(category_id), 0) FROM budget_categories)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS category_id,
+       user_id, name, reason IS NULL AS accepted, reason
+FROM o
+"""
+
+# Rows left after deleting the registered user ids with everything they reach.
+DELETE_USERS_CASCADE_SQL = """
+WITH gone AS (SELECT unnest([1, 2, 3, 101, 1001]) AS user_id),
+gc AS (SELECT category_id FROM budget_categories WHERE user_id IN (SELECT user_id FROM gone))
+SELECT 'users' AS table_name, count(*) AS rows_remaining FROM budget_users WHERE user_id NOT IN (SELECT user_id FROM gone)
+UNION ALL SELECT 'categories', count(*) FROM budget_categories WHERE user_id NOT IN (SELECT user_id FROM gone)
+UNION ALL SELECT 'transactions', count(*) FROM budget_transactions
+  WHERE user_id NOT IN (SELECT user_id FROM gone) AND category_id NOT IN (SELECT category_id FROM gc)
+UNION ALL SELECT 'warnings', count(*) FROM balance_warnings
+"""
+
+# Rows left after deleting the registered category ids and their transactions.
+DELETE_CATEGORIES_CASCADE_SQL = """
+WITH gone AS (SELECT unnest([1, 101, 1101, 2, 3]) AS category_id)
+SELECT 'users' AS table_name, count(*) AS rows_remaining FROM budget_users
+UNION ALL SELECT 'categories', count(*) FROM budget_categories WHERE category_id NOT IN (SELECT category_id FROM gone)
+UNION ALL SELECT 'transactions', count(*) FROM budget_transactions WHERE category_id NOT IN (SELECT category_id FROM gone)
+UNION ALL SELECT 'warnings', count(*) FROM balance_warnings
+"""
+
+# Row counts of the four stored tables.
+LOAD_LEDGER_TABLES_SQL = """
+SELECT 'budget_users' AS table_name, count(*) AS row_count FROM budget_users
+UNION ALL SELECT 'budget_categories', count(*) FROM budget_categories
+UNION ALL SELECT 'budget_transactions', count(*) FROM budget_transactions
+UNION ALL SELECT 'balance_warnings', count(*) FROM balance_warnings
+"""
+
+# The negative_transactions view's rows.
+NEGATIVE_TRANSACTIONS_VIEW_SQL = "SELECT * FROM budget_transactions WHERE amount < 0"
