@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kassabok.functions.dates import as_date, month_index
 from kassabok.functions.money import as_total
-from kassabok.functions.text import match_key
+from kassabok.functions.text import match_key, name_groups
 
 # Months of history behind a forecast, and the decay of an older month's weight.
 HISTORY_MONTHS = 12
@@ -104,39 +104,51 @@ def overdraft_risk_next_month(tx: DataFrame, warnings: DataFrame, as_of) -> Data
 
 
 def _tokens(description, amount_sign) -> F.Column:
-    """Lower-cased words of the description plus a token for the direction of the money."""
-    words = F.filter(
-        F.split(F.lower(F.coalesce(description, F.lit(""))), r"[^\p{L}\p{N}]+"),
-        lambda w: F.char_length(w) >= MIN_TOKEN_LENGTH,
+    """Distinct lower-cased words (MIN_TOKEN_LENGTH letters or digits or more) of the
+    description, plus a token for the direction of the money."""
+    words = F.regexp_extract_all(
+        F.lower(F.coalesce(description, F.lit(""))), F.lit(r"[\p{L}\p{N}]{%d,}" % MIN_TOKEN_LENGTH), 0
     )
     return F.array_distinct(F.concat(words, F.array(F.concat(F.lit("#dir:"), amount_sign))))
 
 
 def category_model(tx: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Token counts per category name group from booked transactions (a multinomial naive
-    Bayes model): (token, _k, n_tg) and per group (_k, name, docs, tokens)."""
-    docs = tx.join(categories.select("category_id", "name"), "category_id").select(
-        match_key(F.col("name")).alias("_k"), "name",
+    """Word counts per category name group from booked transactions (a multinomial naive
+    Bayes model): (token, group_id, n_tg) and per group (group_id, group_name, docs, tokens).
+    Words are counted per category_id first, then regrouped by name group, so the large
+    aggregation keys on plain ids and words."""
+    docs = tx.select(
+        "category_id",
         _tokens(F.col("description"), F.when(F.col("amount") < 0, "out").otherwise("in")).alias("toks"),
     )
-    groups = docs.groupBy("_k").agg(
-        F.min("name").alias("name"), F.count(F.lit(1)).alias("docs"), F.sum(F.size("toks")).alias("tokens")
+    per_cat_words = docs.select("category_id", F.explode("toks").alias("token")).groupBy("category_id", "token").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    token_counts = docs.select("_k", F.explode("toks").alias("token")).groupBy("token", "_k").agg(
-        F.count(F.lit(1)).alias("n_tg")
+    per_cat_docs = docs.groupBy("category_id").agg(F.count(F.lit(1)).alias("docs"), F.sum(F.size("toks")).alias("tokens"))
+    groups_of = name_groups(categories).select("category_id", "group_id", "group_name")
+    token_counts = per_cat_words.join(groups_of, "category_id").groupBy("token", "group_id").agg(
+        F.sum("n").alias("n_tg")
+    )
+    groups = per_cat_docs.join(groups_of, "category_id").groupBy("group_id").agg(
+        F.min("group_name").alias("group_name"), F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")
     )
     return token_counts, groups
 
 
-def suggest_categories(
-    tx: DataFrame, categories: DataFrame, submissions: DataFrame
-) -> DataFrame:
-    """For each distinct submission, the category name group with the best naive Bayes score
-    for its description words and direction (expense or income). A group the user owns wins
-    over groups they do not own; the name shown is the user's own name when they own one."""
+def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFrame) -> DataFrame:
+    """For each distinct submission, the best of the submitting user's own category name
+    groups under a naive Bayes score of its description words and direction (expense or
+    income); a submission whose user owns no category is scored against the groups its
+    words were seen with.
+
+    Only (submission word, candidate group) pairs are joined to the word counts, so the work
+    grows with submissions times the user's few groups, not times all groups.
+    """
     token_counts, groups = category_model(tx, categories)
-    vocab = token_counts.select("token").distinct().count()
-    total_docs = groups.agg(F.sum("docs")).first()[0] or 1
+    # The model is read several times below: compute it once and cut its lineage.
+    token_counts, groups = token_counts.checkpoint(), groups.checkpoint()
+    vocab = float(token_counts.select("token").distinct().count())
+    total_docs = float(groups.agg(F.sum("docs")).first()[0] or 1)
     subs = submissions.dropDuplicates(["seq"]).select(
         "seq", "user_id", "description",
         _tokens(
@@ -144,29 +156,36 @@ def suggest_categories(
             F.when(F.lower(F.col("tx_type")) == "expense", "out").when(F.col("amount") < 0, "out").otherwise("in"),
         ).alias("toks"),
     )
-    sub_tokens = subs.select("seq", F.size("toks").alias("n_toks"), F.explode("toks").alias("token"))
-    matched = sub_tokens.join(token_counts, "token").groupBy("seq", "_k").agg(
-        F.sum(F.log(F.col("n_tg") + 1)).alias("_ll"), F.count(F.lit(1)).alias("matched_tokens"),
-        F.first("n_toks").alias("n_toks"),
+    own = name_groups(categories).where(F.col("user_id").isNotNull()).groupBy("user_id", "group_id").agg(
+        F.min("name").alias("own_name")
+    )
+    own_pairs = subs.join(own, "user_id").select("seq", "group_id", "own_name", "toks")
+    orphans = subs.join(own.select("user_id").distinct(), "user_id", "left_anti")
+    fallback_pairs = (
+        orphans.select("seq", "toks", F.explode("toks").alias("token"))
+        .join(token_counts.select("token", "group_id"), "token")
+        .select("seq", "group_id", F.lit(None).cast("string").alias("own_name"), "toks")
+        .dropDuplicates(["seq", "group_id"])
     )
-    scored = matched.join(groups, "_k").select(
-        "seq", "_k", "name", "matched_tokens",
+    words = own_pairs.unionByName(fallback_pairs).select(
+        "seq", "group_id", "own_name", F.size("toks").alias("n_toks"), F.explode("toks").alias("token")
+    )
+    evidence = words.join(token_counts, ["token", "group_id"], "left").groupBy("seq", "group_id", "own_name", "n_toks").agg(
+        F.sum(F.log(F.coalesce(F.col("n_tg"), F.lit(0)) + 1)).alias("_ll"),
+        F.count("n_tg").alias("matched_tokens"),
+    )
+    scored = evidence.join(groups, "group_id").select(
+        "seq", "own_name", "group_name", "matched_tokens",
         (
-            F.log(F.col("docs") / F.lit(float(total_docs))) + F.col("_ll")
-            - F.col("n_toks") * F.log(F.col("tokens") + F.lit(float(vocab)))
+            F.log(F.col("docs") / F.lit(total_docs)) + F.col("_ll")
+            - F.col("n_toks") * F.log(F.col("tokens") + F.lit(vocab))
         ).alias("score"),
     )
-    own = categories.select("user_id", match_key(F.col("name")).alias("_k"), F.col("name").alias("own_name")).groupBy(
-        "user_id", "_k"
-    ).agg(F.min("own_name").alias("own_name"))
-    candidates = scored.join(subs.select("seq", "user_id"), "seq").join(own, ["user_id", "_k"], "left")
-    best = Window.partitionBy("seq").orderBy(
-        F.col("own_name").isNotNull().desc(), F.col("score").desc(), F.col("name").asc()
-    )
-    top = candidates.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("user_id")
+    best = Window.partitionBy("seq").orderBy(F.col("score").desc(), F.col("group_name").asc())
+    top = scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
     return subs.join(top, "seq", "left").select(
         "seq", "user_id", "description",
-        F.coalesce(F.col("own_name"), F.col("name")).alias("suggested_category"),
+        F.coalesce(F.col("own_name"), F.col("group_name")).alias("suggested_category"),
         F.col("own_name").isNotNull().alias("owned_by_user"),
         F.round("score", 4).alias("score"),
         F.coalesce(F.col("matched_tokens"), F.lit(0)).cast("long").alias("matched_tokens"),

@@ -139,28 +139,60 @@ def stream_balance_warnings(
     return warnings.select("seq", "user_id", "balance", "message")
 
 
+def _accepted_batches(spark: SparkSession, root: str, out_root: str, name: str, max_files_per_trigger, on_batch) -> None:
+    """Run a stream of accepted submissions where each micro-batch, after dropping seqs
+    already applied by earlier batches, is handed to on_batch(rows, batch_id). Only JVM
+    operators: the seen-set is the staged seqs of earlier batches, read back with a seq
+    range filter that reaches the Parquet scan."""
+    lg = load_ledger(spark, root)
+    accepted = checked_stream(submission_stream(spark, root, max_files_per_trigger), lg.users, lg.categories).where(
+        "accepted"
+    ).select("seq", "user_id", "date", "amount")
+    staging = f"{name}_staging"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        staged = sinks.write_batch(batch.dropDuplicates(["seq"]), out_root, staging, batch_id)
+        bounds = staged.agg(F.min("seq"), F.max("seq")).first()
+        seen = sinks.earlier_batches(session, out_root, staging, batch_id)
+        if seen is not None and bounds[0] is not None:
+            staged = staged.join(
+                seen.where(F.col("seq").between(bounds[0], bounds[1])).select("seq"), "seq", "left_anti"
+            )
+        on_batch(staged, batch_id)
+
+    _run(accepted, handle, f"{out_root}/_checkpoints/{name}")
+
+
 def stream_current_balances(
     spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Every user's current balance, row count and last applied seq, kept up to date from
-    the submission stream on top of the stored ledger."""
+    the submission stream on top of the stored ledger. Each micro-batch appends one delta
+    row per user it touches; the current state is the stored totals plus all deltas."""
     out_root = out_root or work_dir(spark, "stream_current_balances")
-    _user_balance_stream(spark, root, out_root, max_files_per_trigger)
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        deltas = rows.groupBy("user_id").agg(
+            F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq")
+        )
+        sinks.write_batch(deltas, out_root, "balance_deltas", batch_id)
+
+    _accepted_batches(spark, root, out_root, "balances", max_files_per_trigger, on_batch)
     lg = load_ledger(spark, root)
-    openings = _openings(lg, out_root)
-    updates = sinks.read_if_exists(spark, table_path(out_root, "balance_updates"))
-    latest = (
-        updates.groupBy("user_id").agg(F.max(F.struct("seq", "balance", "tx_count")).alias("_l"))
-        .select("user_id", F.col("_l.seq").alias("last_seq"), F.col("_l.balance").alias("_b"), F.col("_l.tx_count").alias("_n"))
-        if updates is not None
-        else spark.createDataFrame([], "user_id bigint, last_seq bigint, _b decimal(20,2), _n bigint")
+    stored = lg.transactions.groupBy("user_id").agg(F.sum("amount").alias("_sb"), F.count(F.lit(1)).alias("_sn"))
+    deltas = sinks.read_if_exists(spark, table_path(out_root, "balance_deltas"))
+    if deltas is None:
+        deltas = spark.createDataFrame([], "user_id bigint, amount decimal(20,2), n bigint, last_seq bigint")
+    streamed = deltas.groupBy("user_id").agg(
+        F.sum("amount").alias("_db"), F.sum("n").alias("_dn"), F.max("last_seq").alias("last_seq")
     )
     return (
-        lg.users.select("user_id").join(openings, "user_id", "left").join(latest, "user_id", "left")
+        lg.users.select("user_id").join(stored, "user_id", "left").join(streamed, "user_id", "left")
         .select(
             "user_id",
-            as_total(F.coalesce(F.col("_b"), F.col("opening_balance"), zero())).alias("balance"),
-            F.coalesce(F.col("_n"), F.col("opening_count"), F.lit(0)).cast("long").alias("tx_count"),
+            as_total(F.coalesce(F.col("_sb"), zero()) + F.coalesce(F.col("_db"), zero())).alias("balance"),
+            (F.coalesce(F.col("_sn"), F.lit(0)) + F.coalesce(F.col("_dn"), F.lit(0))).cast("long").alias("tx_count"),
             "last_seq",
         )
     )
@@ -169,35 +201,31 @@ def stream_current_balances(
 def stream_monthly_income_expense(
     spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Income and expense per user and booking month, stored rows plus accepted submissions,
-    updated per micro-batch; a back-dated row updates its own old month when it arrives."""
+    """Income and expense per user and booking month, stored rows plus accepted submissions.
+    Each micro-batch appends the changes of the months it touches, back-dated months
+    included; the current totals are the stored totals plus all changes."""
     out_root = out_root or work_dir(spark, "stream_monthly_income_expense")
-    lg = load_ledger(spark, root)
-    accepted = checked_stream(submission_stream(spark, root, max_files_per_trigger), lg.users, lg.categories).where(
-        "accepted"
-    )
-    rows = accepted.select("seq", "user_id", F.year("date").alias("year"), F.month("date").alias("month"), "amount")
-    totals = rows.groupBy("user_id", "year", "month").applyInPandasWithState(
-        state.month_totals, state.MONTH_TOTALS, state.MONTH_STATE, "update", GroupStateTimeout.NoTimeout
-    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, out_root, "month_updates", batch_id)
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        deltas = rows.groupBy("user_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+            F.sum(income_part(F.col("amount"))).alias("income"), F.sum(expense_part(F.col("amount"))).alias("expense")
+        )
+        sinks.write_batch(deltas, out_root, "month_deltas", batch_id)
 
-    _run(totals, handle, f"{out_root}/_checkpoints/months", output_mode="update")
-    stored = lg.transactions.groupBy("user_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
-        F.sum(income_part(F.col("amount"))).alias("_si"), F.sum(expense_part(F.col("amount"))).alias("_se")
+    _accepted_batches(spark, root, out_root, "months", max_files_per_trigger, on_batch)
+    lg = load_ledger(spark, root)
+    stored = lg.transactions.select(
+        "user_id", F.year("date").alias("year"), F.month("date").alias("month"),
+        income_part(F.col("amount")).cast("decimal(20,2)").alias("income"),
+        expense_part(F.col("amount")).cast("decimal(20,2)").alias("expense"),
+    )
+    deltas = sinks.read_if_exists(spark, table_path(out_root, "month_deltas"))
+    rows = stored if deltas is None else stored.unionByName(
+        deltas.select(
+            "user_id", "year", "month",
+            F.col("income").cast("decimal(20,2)").alias("income"), F.col("expense").cast("decimal(20,2)").alias("expense"),
+        )
     )
-    updates = sinks.read_if_exists(spark, table_path(out_root, "month_updates"))
-    if updates is None:
-        streamed = spark.createDataFrame([], "user_id bigint, year int, month int, _ti decimal(20,2), _te decimal(20,2)")
-    else:
-        streamed = updates.groupBy("user_id", "year", "month").agg(
-            F.max(F.struct("last_seq", "total_income", "total_expense")).alias("_l")
-        ).select("user_id", "year", "month", F.col("_l.total_income").alias("_ti"), F.col("_l.total_expense").alias("_te"))
-    both = stored.join(streamed, ["user_id", "year", "month"], "full_outer")
-    return both.select(
-        "user_id", "year", "month",
-        as_total(F.coalesce(F.col("_si"), zero()) + F.coalesce(F.col("_ti"), zero())).alias("total_income"),
-        as_total(F.coalesce(F.col("_se"), zero()) + F.coalesce(F.col("_te"), zero())).alias("total_expense"),
+    return rows.groupBy("user_id", "year", "month").agg(
+        as_total(F.sum("income")).alias("total_income"), as_total(F.sum("expense")).alias("total_expense")
     )

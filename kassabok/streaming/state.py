@@ -34,23 +34,6 @@ USER_UPDATES = T.StructType(
     ]
 )
 
-# State of one (user, year, month): income and expense in cents, last applied seq.
-MONTH_STATE = T.StructType(
-    [T.StructField("income", T.LongType()), T.StructField("expense", T.LongType()), T.StructField("last_seq", T.LongType())]
-)
-
-MONTH_TOTALS = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("total_income", T.DecimalType(20, 2)),
-        T.StructField("total_expense", T.DecimalType(20, 2)),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-
-
 def _cents(value) -> int:
     return int((Decimal(value) / CENT).to_integral_value())
 
@@ -93,27 +76,3 @@ def user_balances(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
             "tx_count": counts,
         }
     )
-
-
-def month_totals(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add a (user, year, month)'s newly accepted amounts to its income and expense and emit
-    the updated totals (streamed rows only; stored rows are added by the reader)."""
-    user_id, year, month = key
-    income, expense, last_seq = state.get if state.exists else (0, 0, None)
-    pdf = _fresh_rows(chunks, last_seq)
-    if pdf.empty:
-        return
-    for amount in pdf["amount"]:
-        c = _cents(amount)
-        if c >= 0:
-            income += c
-        else:
-            expense -= c
-    last_seq = int(pdf["seq"].iloc[-1])
-    state.update((income, expense, last_seq))
-    yield pd.DataFrame(
-        {
-            "user_id": [user_id], "year": [year], "month": [month],
-            "total_income": [_from_cents(income)], "total_expense": [_from_cents(expense)], "last_seq": [last_seq],
-        }
-    )
