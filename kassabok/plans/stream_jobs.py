@@ -94,9 +94,11 @@ def _openings(lg, out_root: str) -> DataFrame:
 
 
 def _user_balance_stream(spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None) -> None:
-    """Keep every user's balance and row count in keyed state; write each applied
-    submission's balance and a warning with a new id for each one below zero."""
+    """Keep every user's balance and row count in keyed state. Each micro-batch writes the
+    applied submissions with their tx ids (continuing after the largest issued) and
+    balances, and a warning with a new warning id for each balance below zero."""
     lg = load_ledger(spark, root)
+    tx_base = largest_id(lg.transactions, "tx_id")
     warn_base = largest_id(lg.warnings, "warning_id")
     openings = _openings(lg, out_root)
     accepted = checked_stream(submission_stream(spark, root, max_files_per_trigger), lg.users, lg.categories).where(
@@ -109,16 +111,18 @@ def _user_balance_stream(spark: SparkSession, root: str, out_root: str, max_file
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        applied = sinks.write_batch(batch, out_root, "balance_updates", batch_id)
+        tx_after = sinks.largest_before(session, out_root, "balance_updates", "tx_id", batch_id, tx_base)
+        numbered = rank_accepted(batch.withColumn("accepted", F.lit(True)), tx_after, "tx_id").drop("accepted")
+        applied = sinks.write_batch(numbered, out_root, "balance_updates", batch_id)
         start_after = sinks.largest_before(session, out_root, "balance_warnings", "warning_id", batch_id, warn_base)
         warned = applied.where(F.col("balance") < 0).select(
-            "seq", "user_id", as_balance(F.col("balance")).alias("balance"), F.lit(True).alias("accepted")
+            "seq", "tx_id", "user_id", as_balance(F.col("balance")).alias("balance"), F.lit(True).alias("accepted")
         )
         ranked = rank_accepted(warned, start_after, "warning_id")
         sinks.write_batch(
             ranked.select(
-                "warning_id", "seq", "user_id", "balance", warning_message(F.col("balance")).alias("message"),
-                F.date_trunc("second", F.current_timestamp()).alias("created_at"),
+                "warning_id", "tx_id", "user_id", warning_message(F.col("balance")).alias("message"),
+                F.date_trunc("second", F.current_timestamp()).alias("created_at"), "seq", "balance",
             ),
             out_root, "balance_warnings", batch_id,
         )

@@ -68,6 +68,11 @@ def test_stream_jobs_survive_restart(spark, small_root, arrival, tmp_path):
         "seq", "user_id", "balance", F.concat(F.lit("Saldo negativt: "), F.col("balance").cast("string"))
     )
     assert sorted(map(tuple, results["warn"].collect())) == sorted(map(tuple, want_warn.collect()))
+    stored = spark.read.parquet(table_path(outs["warn"], "balance_warnings"))
+    got_ids = sorted(map(tuple, stored.select("seq", "tx_id").collect()))
+    assert got_ids == sorted(map(tuple, whole.where("warned").select("seq", "tx_id").collect()))
+    ids = [r.warning_id for r in stored.orderBy("seq").collect()]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids)
 
     lg = load_ledger(spark, small_root)
     accepted = whole.where("accepted").select("tx_id", "user_id", "category_id", "date", "amount",
