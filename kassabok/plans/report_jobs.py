@@ -358,3 +358,18 @@ SELECT g.user_id, g.name, g.category_ids,
        (SELECT count(*) FROM budget_transactions t WHERE list_contains(g.category_ids, t.category_id)) AS tx_count
 FROM g
 """
+
+
+def recurring_expenses(spark: SparkSession, root: str, min_months: int = analytics.RECURRING_MIN_MONTHS) -> DataFrame:
+    return analytics.recurring_expenses(read_table(spark, root, "budget_transactions"), min_months)
+
+
+RECURRING_EXPENSES_SQL = """
+WITH m AS (
+  SELECT user_id, lower(trim(split_part(description, ' - ', 1))) AS merchant,
+         year(date) * 12 + month(date) - 1 AS mi, count(*) AS n, sum(amount) AS s, min(date) AS d0, max(date) AS d1
+  FROM budget_transactions WHERE amount < 0 AND description IS NOT NULL GROUP BY ALL)
+SELECT user_id, merchant, count(*) AS months, sum(n) AS tx_count, CAST(-sum(s) AS DECIMAL(20,2)) AS total_expense,
+       min(d0) AS first_date, max(d1) AS last_date
+FROM m GROUP BY user_id, merchant HAVING count(*) >= 3
+"""

@@ -30,6 +30,7 @@ CASES = [
     (report_jobs.back_dated_transactions, report_jobs.BACK_DATED_TRANSACTIONS_SQL),
     (report_jobs.cross_user_category_use, report_jobs.CROSS_USER_CATEGORY_USE_SQL),
     (report_jobs.duplicate_category_names, report_jobs.DUPLICATE_CATEGORY_NAMES_SQL),
+    (report_jobs.recurring_expenses, report_jobs.RECURRING_EXPENSES_SQL),
     (balance_jobs.running_balance, balance_jobs.RUNNING_BALANCE_SQL),
     (balance_jobs.negative_balance_warnings, balance_jobs.NEGATIVE_BALANCE_WARNINGS_SQL),
     (balance_jobs.first_negative_transaction, balance_jobs.FIRST_NEGATIVE_TRANSACTION_SQL),
