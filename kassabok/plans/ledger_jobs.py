@@ -125,12 +125,12 @@ def add_categories(spark: SparkSession, root: str, out_root: str | None = None)
     return outcomes
 
 
-def _append_results(outcomes: DataFrame, out_root: str, warnings_after: int, batch: int | None = None) -> None:
+def _append_results(outcomes: DataFrame, out_root: str, warnings_after: int, batch: int | None = None, **kwargs) -> None:
     """Append accepted rows to transactions, warned rows to warnings and rejected
     submissions (as typed, with their reason) to the quarantine."""
     mode, part = ("overwrite", "batch") if batch is not None else ("append", None)
     accepted = outcomes.where("accepted").select(*TX_COLUMNS)
-    warnings = ingest.warnings_from_outcomes(outcomes, warnings_after)
+    warnings = ingest.warnings_from_outcomes(outcomes, warnings_after, **kwargs)
     rejected = outcomes.where(~F.col("accepted")).select(
         "seq", "user_id", "category_id", F.col("submitted_date").alias("date"),
         F.col("submitted_amount").alias("amount"), "tx_type", "description", "reason",
@@ -140,7 +140,7 @@ def _append_results(outcomes: DataFrame, out_root: str, warnings_after: int, bat
     for df, name in ((accepted, "budget_transactions"), (warnings, "balance_warnings"), (rejected, "tx_quarantine")):
         writer = df.write.mode(mode)
         if part:
-            writer = writer.partitionBy(part)
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
         writer.parquet(table_path(out_root, name))
 
 
@@ -154,10 +154,13 @@ def record_transactions(spark: SparkSession, root: str, out_root: str | None = N
         out_root, "checked_submissions",
     )
     openings = _save(ingest.stored_totals(lg.transactions), out_root, "opening_balances")
+    # One upper bound on the rows of every running total below, instead of a count each.
+    rows_bound = checked.count() + openings.count()
     outcomes = _save(
-        ingest.post_submissions(checked, openings, largest_id(lg.transactions, "tx_id")), out_root, "record_outcomes"
+        ingest.post_submissions(checked, openings, largest_id(lg.transactions, "tx_id"), total_rows=rows_bound),
+        out_root, "record_outcomes",
     )
-    _append_results(outcomes, out_root, largest_id(lg.warnings, "warning_id"))
+    _append_results(outcomes, out_root, largest_id(lg.warnings, "warning_id"), total_rows=rows_bound)
     return outcomes.select(*ingest.OUTCOME_COLUMNS)
 
 
@@ -172,7 +175,11 @@ def batched_record_transactions(
     """Record submissions in `batches` consecutive seq ranges of near-equal count. Each batch
     starts from the ids and balances earlier batches left, writes its outcomes, accepted
     rows, warnings and quarantine into its own batch partition (so a failed batch can simply
-    be run again) before the next batch starts."""
+    be run again) before the next batch starts.
+
+    Whether a submission is accepted does not depend on earlier batches, so each batch's
+    first tx id is known up front from the accepted counts per batch; balances and warning
+    ids do depend on earlier batches and are read from what they wrote."""
     out_root = out_root or work_dir(spark, "batched_record_transactions")
     lg = load_ledger(spark, root)
     checked = ingest.check_submissions(read_table(spark, root, "tx_submissions"), lg.users, lg.categories)
@@ -182,25 +189,32 @@ def batched_record_transactions(
         "batch", (F.floor((F.col("_n") - 1) * F.lit(batches) / F.lit(max(total, 1))) + 1).cast("int")
     ).drop("_n")
     checked = _save(cut, out_root, "checked_submissions", partition_by="batch")
+    accepted_per_batch = {
+        r["batch"]: int(r["n"] or 0)
+        for r in checked.groupBy("batch").agg(F.sum(F.col("accepted").cast("int")).alias("n")).collect()
+    }
     stored = _save(ingest.stored_totals(lg.transactions), out_root, "opening_balances")
+    rows_bound = total + 2 * stored.count() + 1
     tx_base = largest_id(lg.transactions, "tx_id")
     warn_base = largest_id(lg.warnings, "warning_id")
     outcomes_path = table_path(out_root, "batch_outcomes")
     for b in range(1, batches + 1):
+        start_after = tx_base + sum(n for c, n in accepted_per_batch.items() if c < b)
         if b == 1:
-            openings, start_after, warnings_after = stored, tx_base, warn_base
+            openings, warnings_after = stored, warn_base
         else:
             earlier = spark.read.parquet(outcomes_path).where(F.col("batch") < b)
             flows = earlier.where("accepted").groupBy("user_id").agg(F.sum("amount").alias("balance"))
-            openings = stored.unionByName(flows).groupBy("user_id").agg(F.sum("balance").alias("balance"))
-            start_after = max(tx_base, largest_id(earlier, "tx_id"))
+            openings = stored.unionByName(flows)
             written = spark.read.parquet(table_path(out_root, "balance_warnings")).where(F.col("batch") < b)
             warnings_after = max(warn_base, largest_id(written, "warning_id"))
         rows = checked.where(F.col("batch") == b).drop("batch")
-        result = ingest.post_submissions(rows, openings, start_after).withColumn("batch", F.lit(b))
-        result.write.mode("overwrite").partitionBy("batch").parquet(outcomes_path)
+        result = ingest.post_submissions(rows, openings, start_after, total_rows=rows_bound).withColumn("batch", F.lit(b))
+        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+            outcomes_path
+        )
         done = spark.read.parquet(outcomes_path).where(F.col("batch") == b).drop("batch")
-        _append_results(done, out_root, warnings_after, batch=b)
+        _append_results(done, out_root, warnings_after, batch=b, total_rows=rows_bound)
     return spark.read.parquet(outcomes_path).select(
         "seq", "batch", "tx_id", "accepted", "reason", "balance", "warned"
     )
