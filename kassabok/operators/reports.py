@@ -23,6 +23,21 @@ def _for_user(df: DataFrame, user_id: int | None) -> DataFrame:
     return df if user_id is None else df.where(F.col("user_id") == F.lit(user_id))
 
 
+def filter_period(tx: DataFrame, year: int | None, month: int | None = None, user_id: int | None = None) -> DataFrame:
+    """Transactions of one year (and optionally one month and user) as a half-open date
+    range, which reaches the Parquet scan. A null year, or a month outside 1..12, selects
+    nothing."""
+    if year is None or (month is not None and not 1 <= int(month) <= 12):
+        return tx.where(F.lit(False))
+    lo, hi = year_range(int(year)) if month is None else month_range(int(year), int(month))
+    return _for_user(tx.where(in_range(F.col("date"), lo, hi)), user_id)
+
+
+def user_category_ids(categories: DataFrame, user_id: int | None = None) -> DataFrame:
+    """The category ids each user owns (one user, or all)."""
+    return _for_user(categories, user_id).select("user_id", "category_id")
+
+
 def transactions_report(tx: DataFrame, categories: DataFrame, user_id: int | None = None) -> DataFrame:
     """Transactions with their category's name, for one user or all; duplicates kept."""
     cats = categories.select("category_id", F.col("name").alias("category"))
@@ -61,11 +76,7 @@ def monthly_category_totals(
 ) -> DataFrame:
     """Signed total per user and category name for one month of as_of's year."""
     as_of = as_date(as_of or dt.date.today())
-    if month is None or not 1 <= int(month) <= 12:
-        rows = tx.where(F.lit(False))
-    else:
-        lo, hi = month_range(as_of.year, int(month))
-        rows = tx.where(in_range(F.col("date"), lo, hi))
+    rows = filter_period(tx, as_of.year, month if month is not None else 0)
     per_cat = _for_user(rows, user_id).groupBy("user_id", "category_id").agg(F.sum("amount").alias("s"))
     out = _named_totals(per_cat, categories, ["user_id"], {"total": as_total(F.sum("s"))})
     return out.select("user_id", "category", "total")
@@ -74,8 +85,7 @@ def monthly_category_totals(
 def yearly_income_expense_summary(tx: DataFrame, as_of=None, user_id: int | None = None) -> DataFrame:
     """Income and expense (both non-negative) per user and month of as_of's year."""
     as_of = as_date(as_of or dt.date.today())
-    lo, hi = year_range(as_of.year)
-    rows = _for_user(tx.where(in_range(F.col("date"), lo, hi)), user_id)
+    rows = filter_period(tx, as_of.year, None, user_id)
     return rows.groupBy("user_id", F.month("date").alias("month")).agg(
         as_total(F.sum(income_part(F.col("amount")))).alias("total_income"),
         as_total(F.sum(expense_part(F.col("amount")))).alias("total_expense"),
