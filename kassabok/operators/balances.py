@@ -88,6 +88,10 @@ def overdraft_episodes(tx: DataFrame, **kwargs) -> DataFrame:
     sharing that count form one run, so runs come from a group-by instead of a row-by-row
     scan. A run is closed when the user has a later transaction (which must be >= 0).
     """
+    # Both running sums cover exactly the ledger's rows: count the scan once, so the second
+    # pass does not compute the first just to count it.
+    if kwargs.get("total_rows") is None:
+        kwargs = {**kwargs, "total_rows": tx.count()}
     rb = running_balance(tx, **kwargs)
     marked = running_totals(
         rb.withColumn("_nonneg", F.when(F.col("balance") >= 0, 1).otherwise(0)),

@@ -241,11 +241,13 @@ def generate_test_data(
         F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("submitted_date"),
         F.lit(None).cast("double").alias("submitted_amount"),
     )
+    openings = _save(ingest.stored_totals(lg.transactions), out_root, "opening_balances")
+    rows_bound = generated.count() + openings.count()
     outcomes = _save(
-        ingest.post_submissions(as_checked, ingest.stored_totals(lg.transactions), largest_id(lg.transactions, "tx_id")),
+        ingest.post_submissions(as_checked, openings, largest_id(lg.transactions, "tx_id"), total_rows=rows_bound),
         out_root, "generated_outcomes",
     )
-    _append_results(outcomes, out_root, largest_id(lg.warnings, "warning_id"))
+    _append_results(outcomes, out_root, largest_id(lg.warnings, "warning_id"), total_rows=rows_bound)
     return generated.select("user_id", "category_id", "date", "amount", "description")
 
 

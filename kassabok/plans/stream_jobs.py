@@ -111,9 +111,13 @@ def _user_balance_stream(spark: SparkSession, root: str, out_root: str, max_file
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # The numbering below reads the batch twice; keep it so the state function runs once
+        # (a lost block is recomputed from the same state version).
+        batch = batch.persist()
         tx_after = sinks.largest_before(session, out_root, "balance_updates", "tx_id", batch_id, tx_base)
         numbered = rank_accepted(batch.withColumn("accepted", F.lit(True)), tx_after, "tx_id").drop("accepted")
         applied = sinks.write_batch(numbered, out_root, "balance_updates", batch_id)
+        batch.unpersist()
         start_after = sinks.largest_before(session, out_root, "balance_warnings", "warning_id", batch_id, warn_base)
         warned = applied.where(F.col("balance") < 0).select(
             "seq", "tx_id", "user_id", as_balance(F.col("balance")).alias("balance"), F.lit(True).alias("accepted")
