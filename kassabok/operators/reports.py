@@ -164,18 +164,24 @@ def spending_by_category_name(tx: DataFrame, categories: DataFrame) -> DataFrame
 
 
 def category_year_over_year(tx: DataFrame, categories: DataFrame, year: int) -> DataFrame:
-    """Each user's expense per category name group in `year` against the year before."""
+    """Each user's expense per category name group in `year` against the year before. The
+    name shown is the smallest among the group's rows of both years (any sign); groups with
+    no expense in either year have no row."""
     lo, _ = year_range(year - 1)
     _, hi = year_range(year)
-    per_cat = tx.where(in_range(F.col("date"), lo, hi) & (F.col("amount") < 0)).groupBy(
+    per_cat = tx.where(in_range(F.col("date"), lo, hi)).groupBy(
         "user_id", "category_id", F.year("date").alias("y")
-    ).agg(F.sum("amount").alias("s"))
+    ).agg(
+        F.sum(F.when(F.col("amount") < 0, F.col("amount"))).alias("s"),
+        F.count(F.when(F.col("amount") < 0, F.lit(1))).alias("neg"),
+    )
     named = per_cat.join(categories.select("category_id", "name"), "category_id")
-    this = F.sum(F.when(F.col("y") == year, -F.col("s")).otherwise(zero()))
-    prev = F.sum(F.when(F.col("y") == year - 1, -F.col("s")).otherwise(zero()))
+    this = F.coalesce(F.sum(F.when(F.col("y") == year, -F.col("s"))), zero())
+    prev = F.coalesce(F.sum(F.when(F.col("y") == year - 1, -F.col("s"))), zero())
     out = named.groupBy("user_id", match_key(F.col("name")).alias("_k")).agg(
-        F.min("name").alias("category"), as_total(this).alias("expense_this"), as_total(prev).alias("expense_prev")
-    )
+        F.min("name").alias("category"), as_total(this).alias("expense_this"), as_total(prev).alias("expense_prev"),
+        F.sum("neg").alias("_neg"),
+    ).where(F.col("_neg") > 0)
     return out.select(
         "user_id", "category", "expense_this", "expense_prev",
         as_total(F.col("expense_this") - F.col("expense_prev")).alias("change"),

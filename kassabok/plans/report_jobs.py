@@ -161,13 +161,16 @@ def category_year_over_year(spark: SparkSession, root: str, year: int = COMPARE_
 CATEGORY_YEAR_OVER_YEAR_SQL = """
 WITH g AS (
   SELECT t.user_id, min(c.name) AS category,
-         CAST(coalesce(-sum(t.amount) FILTER (WHERE year(t.date) = 2025), 0) AS DECIMAL(20,2)) AS expense_this,
-         CAST(coalesce(-sum(t.amount) FILTER (WHERE year(t.date) = 2024), 0) AS DECIMAL(20,2)) AS expense_prev
+         CAST(coalesce(-sum(t.amount) FILTER (WHERE year(t.date) = 2025 AND t.amount < 0), 0) AS DECIMAL(20,2))
+           AS expense_this,
+         CAST(coalesce(-sum(t.amount) FILTER (WHERE year(t.date) = 2024 AND t.amount < 0), 0) AS DECIMAL(20,2))
+           AS expense_prev,
+         count(*) FILTER (WHERE t.amount < 0) AS neg
   FROM budget_transactions t JOIN budget_categories c ON t.category_id = c.category_id
-  WHERE t.amount < 0 AND year(t.date) IN (2024, 2025)
+  WHERE year(t.date) IN (2024, 2025)
   GROUP BY t.user_id, lower(strip_accents(c.name)))
 SELECT user_id, category, expense_this, expense_prev,
-       CAST(expense_this - expense_prev AS DECIMAL(20,2)) AS change FROM g
+       CAST(expense_this - expense_prev AS DECIMAL(20,2)) AS change FROM g WHERE neg > 0
 """
 
 
@@ -229,11 +232,12 @@ def top_expense_categories_per_user(spark: SparkSession, root: str, k: int = 3)
 TOP_EXPENSE_CATEGORIES_PER_USER_SQL = """
 WITH g AS (
   SELECT t.user_id, CAST(year(t.date) AS INTEGER) AS year, min(c.name) AS category,
-         CAST(-sum(t.amount) AS DECIMAL(20,2)) AS expense
+         CAST(-sum(t.amount) FILTER (WHERE t.amount < 0) AS DECIMAL(20,2)) AS expense,
+         count(*) FILTER (WHERE t.amount < 0) AS neg
   FROM budget_transactions t JOIN budget_categories c ON t.category_id = c.category_id
-  WHERE t.amount < 0
   GROUP BY t.user_id, year(t.date), lower(strip_accents(c.name))),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id, year ORDER BY expense DESC, category ASC) AS INTEGER) AS rank FROM g)
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id, year ORDER BY expense DESC, category ASC) AS INTEGER)
+             AS rank FROM g WHERE neg > 0)
 SELECT user_id, year, rank, category, expense FROM r WHERE rank <= 3
 """
 
