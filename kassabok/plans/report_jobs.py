@@ -309,6 +309,38 @@ def ledger_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.ledger_integrity_audit(lg.users, lg.categories, lg.transactions)
 
 
+# Violations per rule; repeats count rows beyond the first per key, emails compare ignoring
+# case and accents, and null references count only as missing.
+LEDGER_INTEGRITY_AUDIT_SQL = """
+SELECT 'users_key_missing' AS rule, count(*) FILTER (WHERE user_id IS NULL) AS violations FROM budget_users
+UNION ALL SELECT 'users_key_repeated', count(user_id) - count(DISTINCT user_id) FROM budget_users
+UNION ALL SELECT 'users_name_missing', count(*) FILTER (WHERE name IS NULL) FROM budget_users
+UNION ALL SELECT 'users_name_too_long', count(*) FILTER (WHERE length(name) > 100) FROM budget_users
+UNION ALL SELECT 'users_email_too_long', count(*) FILTER (WHERE length(email) > 100) FROM budget_users
+UNION ALL SELECT 'users_email_repeated',
+  count(email) - count(DISTINCT lower(strip_accents(email))) FROM budget_users
+UNION ALL SELECT 'categories_key_missing', count(*) FILTER (WHERE category_id IS NULL) FROM budget_categories
+UNION ALL SELECT 'categories_key_repeated', count(category_id) - count(DISTINCT category_id) FROM budget_categories
+UNION ALL SELECT 'categories_required_missing', count(*) FILTER (WHERE user_id IS NULL OR name IS NULL)
+  FROM budget_categories
+UNION ALL SELECT 'categories_user_unknown', count(*) FROM budget_categories
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM budget_users WHERE user_id IS NOT NULL)
+UNION ALL SELECT 'categories_name_too_long', count(*) FILTER (WHERE length(name) > 50) FROM budget_categories
+UNION ALL SELECT 'transactions_key_missing', count(*) FILTER (WHERE tx_id IS NULL) FROM budget_transactions
+UNION ALL SELECT 'transactions_key_repeated', count(tx_id) - count(DISTINCT tx_id) FROM budget_transactions
+UNION ALL SELECT 'transactions_required_missing',
+  count(*) FILTER (WHERE user_id IS NULL OR category_id IS NULL OR date IS NULL OR amount IS NULL)
+  FROM budget_transactions
+UNION ALL SELECT 'transactions_user_unknown', count(*) FROM budget_transactions
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM budget_users WHERE user_id IS NOT NULL)
+UNION ALL SELECT 'transactions_category_unknown', count(*) FROM budget_transactions
+  WHERE category_id IS NOT NULL
+    AND category_id NOT IN (SELECT category_id FROM budget_categories WHERE category_id IS NOT NULL)
+UNION ALL SELECT 'transactions_description_too_long', count(*) FILTER (WHERE length(description) > 255)
+  FROM budget_transactions
+"""
+
+
 def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_transactions(read_table(spark, root, "budget_transactions"))
 

@@ -108,3 +108,19 @@ def test_risk_scores_are_probabilities_and_rank_overdrawn_users_high(ledger):
     neg = risk.where("balance < 0").agg(F.avg("risk_score")).first()[0]
     pos = risk.where("balance > 0").agg(F.avg("risk_score")).first()[0]
     assert neg > pos
+
+
+def test_risk_scores_rank_next_month_overdrafts_on_held_out_data(ledger):
+    """Score as of October 2025 and check against November: users whose running balance
+    went below zero in November got higher scores on average than users whose did not."""
+    from kassabok.operators.balances import running_balance
+
+    tx = ledger.transactions
+    history = tx.where(F.col("date") <= dt.date(2025, 10, 31))
+    risk = insights.overdraft_risk_next_month(history, ledger.warnings, dt.date(2025, 10, 31))
+    nov = running_balance(tx).where(
+        (F.col("date") >= dt.date(2025, 11, 1)) & (F.col("date") < dt.date(2025, 12, 1))
+    ).groupBy("user_id").agg(F.max(F.col("balance") < 0).alias("went_negative"))
+    scored = risk.join(nov, "user_id").groupBy("went_negative").agg(F.avg("risk_score").alias("r")).collect()
+    by = {r.went_negative: r.r for r in scored}
+    assert by[True] > by[False]

@@ -84,6 +84,16 @@ def test_bulk_load_writes_tables_and_warnings(spark, small_root, tmp_path):
     assert counts["warnings"] == negative_balance_warnings(lg.transactions).count()
     warnings = spark.read.parquet(table_path(out, "balance_warnings"))
     assert warnings.where(~F.col("message").startswith("Saldo negativt: -")).count() == 0
+    # Round trip: what was written reads back equal to the input, row for row.
+    for name, frame in lg.frames().items():
+        if name == "balance_warnings":
+            continue
+        back = read_table(spark, out, name)
+        assert back.exceptAll(frame).count() == 0 and frame.exceptAll(back).count() == 0
+    expected = negative_balance_warnings(lg.transactions).select("tx_id", "user_id", "message")
+    assert warnings.select("tx_id", "user_id", "message").exceptAll(expected).count() == 0
+    ids = [r.warning_id for r in warnings.orderBy("tx_id").collect()]
+    assert ids == list(range(1, len(ids) + 1))
 
 
 def test_strict_read_refuses_other_types(spark, tmp_path):

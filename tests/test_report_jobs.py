@@ -31,6 +31,7 @@ CASES = [
     (report_jobs.cross_user_category_use, report_jobs.CROSS_USER_CATEGORY_USE_SQL),
     (report_jobs.duplicate_category_names, report_jobs.DUPLICATE_CATEGORY_NAMES_SQL),
     (report_jobs.recurring_expenses, report_jobs.RECURRING_EXPENSES_SQL),
+    (report_jobs.ledger_integrity_audit, report_jobs.LEDGER_INTEGRITY_AUDIT_SQL),
     (balance_jobs.running_balance, balance_jobs.RUNNING_BALANCE_SQL),
     (balance_jobs.negative_balance_warnings, balance_jobs.NEGATIVE_BALANCE_WARNINGS_SQL),
     (balance_jobs.first_negative_transaction, balance_jobs.FIRST_NEGATIVE_TRANSACTION_SQL),
