@@ -21,6 +21,7 @@ from kassabok.operators import balances, cascade, ingest, quality, synthetic
 from kassabok.plans.catalog import register_monthly_balance, register_negative_view
 from kassabok.session import work_dir
 from kassabok.sources import Ledger, load_ledger, read_table, table_path, write_table
+from kassabok.sources.tables import laid_out
 
 TX_COLUMNS = ["tx_id", "user_id", "category_id", "date", "amount", "description"]
 
@@ -37,7 +38,7 @@ class LedgerRejected(ValueError):
 
 
 def _save(df: DataFrame, out_root: str, name: str, mode: str = "overwrite", partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode(mode)
+    writer = laid_out(df, name).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(table_path(out_root, name))
@@ -138,7 +139,7 @@ def _append_results(outcomes: DataFrame, out_root: str, warnings_after: int, bat
     if batch is not None:
         accepted, warnings, rejected = (d.withColumn("batch", F.lit(batch)) for d in (accepted, warnings, rejected))
     for df, name in ((accepted, "budget_transactions"), (warnings, "balance_warnings"), (rejected, "tx_quarantine")):
-        writer = df.write.mode(mode)
+        writer = laid_out(df, name).write.mode(mode)
         if part:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
         writer.parquet(table_path(out_root, name))

@@ -54,10 +54,26 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return spark.read.schema(schema).parquet(path)
 
 
+# Sort order inside each written file of a ledger table: rows of one account sit together
+# in id order, so Parquet row-group statistics let filters on the account skip data.
+FILE_ORDER = {
+    "budget_users": ["user_id"],
+    "budget_categories": ["user_id", "category_id"],
+    "budget_transactions": ["user_id", "tx_id"],
+    "balance_warnings": ["warning_id"],
+}
+
+
+def laid_out(df: DataFrame, name: str) -> DataFrame:
+    """df sorted within its partitions in the table's file order (no shuffle)."""
+    order = [c for c in FILE_ORDER.get(name, []) if c in df.columns]
+    return df.sortWithinPartitions(*order) if order else df
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write a table as Parquet under root; returns its path."""
+    """Write a table as Parquet under root in its file order; returns its path."""
     path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
+    laid_out(df, name).write.mode(mode).parquet(path)
     return path
 
 
