@@ -28,6 +28,10 @@ from kassabok.streaming.source import checked_stream, submission_stream
 # executors need pandas but not this package.
 cloudpickle.register_pickle_by_value(state)
 
+# Files read per micro-batch. A backlog is worked off in bounded batches, so the rows one
+# account brings to the keyed state function in one call stay bounded too.
+MAX_FILES_PER_TRIGGER = 64
+
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     query = (
@@ -38,7 +42,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def stream_record_transactions(
-    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Continuously check, sign and number submissions: accepted rows are appended to the
     transactions table and rejected ones to the quarantine, one partition per micro-batch."""
@@ -135,7 +139,7 @@ def _user_balance_stream(spark: SparkSession, root: str, out_root: str, max_file
 
 
 def stream_balance_warnings(
-    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Raise a warning for every accepted submission that leaves its user below zero,
     carrying balances across micro-batches and restarts."""
@@ -173,7 +177,7 @@ def _accepted_batches(spark: SparkSession, root: str, out_root: str, name: str,
 
 
 def stream_current_balances(
-    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Every user's current balance, row count and last applied seq, kept up to date from
     the submission stream on top of the stored ledger. Each micro-batch appends one delta
@@ -207,7 +211,7 @@ def stream_current_balances(
 
 
 def stream_monthly_income_expense(
-    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Income and expense per user and booking month, stored rows plus accepted submissions.
     Each micro-batch appends the changes of the months it touches, back-dated months
