@@ -1,4 +1,4 @@
-"""Row-level validation of an input batch, as the source database's declared rules: each
+"""Row-level validation of an input batch against the ledger schema's declared rules: each
 check returns the batch with a `violations` array (empty means the row passes), so checks
 compose and a caller decides whether one bad row rejects the row or the whole batch."""
 
