@@ -8,8 +8,8 @@ the data. Here rows are cut into blocks instead:
 * a key with more rows (a "hot" key) is cut by ranges of the order column, `width` order
   values per block, so no block holds more than `width` rows of one key;
 * each block computes its own running total with a window partitioned by (key, block);
-* the totals of earlier blocks of the same key are added as an offset, taken from a small
-  per-(key, block) aggregate with one row per hot block.
+* the totals of earlier blocks of the same key are added as an offset: a running total
+  over the per-(key, block) aggregate, computed recursively the same way.
 
 `width` is at least `block_rows` and at least `rows / max_hot_keys`, which proves that the
 broadcast list of hot keys has at most `max_hot_keys` entries. Frames are RANGE frames on
@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = 1 << 20
 DEFAULT_MAX_HOT_KEYS = 100_000
 
+# Smallest block used for the per-block totals of a split: keeps the recursion shallow.
+NESTED_BLOCK_ROWS = 1024
+
 # Order value for a synthetic opening-balance row: before any real id, with room for the
 # "minus one" of an exclusive frame without overflowing a BIGINT.
 OPENING_ORDER = -(1 << 62)
@@ -34,7 +37,9 @@ _BLOCK = "_blk"
 
 
 def block_width(rows: int, block_rows: int = DEFAULT_BLOCK_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> int:
-    return max(1, block_rows, -(-rows // max_hot_keys))
+    """Order values per block: at least block_rows, at least rows / max_hot_keys (which
+    bounds the hot-key list), and at least 2 so each recursion level shrinks the range."""
+    return max(2, block_rows, -(-rows // max_hot_keys))
 
 
 def running_totals(
@@ -93,12 +98,21 @@ def running_totals(
         blocks = staged.where(F.col(_BLOCK) != 0) if keys else staged
         block_aggs = [F.sum(e).alias(f"_bt_{n}") for n, e in sums.items()]
         block_aggs += [F.max(e).alias(f"_bt_{n}") for n, e in maxes.items()]
-        earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = blocks.groupBy(*keys, _BLOCK).agg(*block_aggs).select(
-            *keys,
-            _BLOCK,
-            *[F.sum(f"_bt_{n}").over(earlier).alias(f"_off_{n}") for n in sums],
-            *[F.max(f"_bt_{n}").over(earlier).alias(f"_off_{n}") for n in maxes],
+        # One row per (hot key, block), written to the checkpoint folder: it is read several
+        # times below and cutting its lineage keeps each recursion level's plan small.
+        per_block = blocks.groupBy(*keys, _BLOCK).agg(*block_aggs).withColumnRenamed(_BLOCK, "_ob").checkpoint()
+        # Totals of the earlier blocks of the same key are themselves a running total, over
+        # one row per block: computed by the same block-wise method, so no window ever holds
+        # more than `width` rows however sparse the order values are. Each level divides the
+        # order range by the block width, so the recursion is a few levels deep at most.
+        offsets = running_totals(
+            per_block, keys, "_ob",
+            sums={f"_o_{n}": F.col(f"_bt_{n}") for n in sums},
+            maxes={f"_o_{n}": F.col(f"_bt_{n}") for n in maxes},
+            inclusive=False, block_rows=max(block_rows, NESTED_BLOCK_ROWS), max_hot_keys=max_hot_keys,
+        ).select(
+            *keys, F.col("_ob").alias(_BLOCK),
+            *[F.col(f"_o_{n}").alias(f"_off_{n}") for n in [*sums, *maxes]],
         )
         out = out.join(offsets, [*keys, _BLOCK], "left")
     else:

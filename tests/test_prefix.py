@@ -62,3 +62,16 @@ def test_ids_are_dense_and_ordered_across_blocks(spark):
 def test_hot_key_list_is_bounded():
     # width grows with the data so rows / width never exceeds max_hot_keys.
     assert block_width(10**13, 1 << 20, 100_000) * 100_000 >= 10**13
+
+
+def test_sparse_order_values_stay_exact(spark):
+    """Ids with huge gaps put every row in its own block; the nested per-block totals
+    still give exact ranks and sums."""
+    df = spark.range(0, 3000).select((F.col("id") * 1_000_000_007 + 5).alias("seq"), (F.col("id") % 7).alias("v"))
+    out = running_totals(df, [], "seq", sums={"s": F.col("v")}, block_rows=2, max_hot_keys=10)
+    got = [r.s for r in out.orderBy("seq").collect()]
+    want, acc = [], 0
+    for i in range(3000):
+        acc += i % 7
+        want.append(acc)
+    assert got == want
