@@ -145,7 +145,8 @@ def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFr
     grows with submissions times the user's few groups, not times all groups.
     """
     token_counts, groups = category_model(tx, categories)
-    # The model is read several times below: compute it once and cut its lineage.
+    # The model and the tokenized submissions are read several times below: compute each
+    # once and cut its lineage.
     token_counts, groups = token_counts.checkpoint(), groups.checkpoint()
     vocab = float(token_counts.select("token").distinct().count())
     total_docs = float(groups.agg(F.sum("docs")).first()[0] or 1)
@@ -155,7 +156,7 @@ def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFr
             F.col("description"),
             F.when(F.lower(F.col("tx_type")) == "expense", "out").when(F.col("amount") < 0, "out").otherwise("in"),
         ).alias("toks"),
-    )
+    ).checkpoint()
     own = name_groups(categories).where(F.col("user_id").isNotNull()).groupBy("user_id", "group_id").agg(
         F.min("name").alias("own_name")
     )
