@@ -53,6 +53,7 @@ def running_totals(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     total_rows: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add running sums and maxima per key in order of the integral column `order`.
 
@@ -60,6 +61,9 @@ def running_totals(
     key whose order is <= its own (inclusive) or < its own (not inclusive); `maxes` likewise
     with max. Nulls are skipped as in SQL; a value with no input rows is null. With no keys,
     the whole frame is one sequence (used for global ranks).
+
+    A split reads `df` several times; pass materialize=True when `df` is itself costly (for
+    example the output of another window) so it is checkpointed once first.
     """
     sums = dict(sums or {})
     maxes = dict(maxes or {})
@@ -67,6 +71,8 @@ def running_totals(
     rows = df.count() if total_rows is None else total_rows
     width = block_width(rows, block_rows, max_hot_keys)
     split = rows > width
+    if split and materialize:
+        df = df.checkpoint()
 
     if not split:
         staged = df.withColumn(_BLOCK, F.lit(0).cast("long"))

@@ -95,7 +95,7 @@ def overdraft_episodes(tx: DataFrame, **kwargs) -> DataFrame:
     rb = running_balance(tx, **kwargs)
     marked = running_totals(
         rb.withColumn("_nonneg", F.when(F.col("balance") >= 0, 1).otherwise(0)),
-        ["user_id"], "tx_id", sums={"_run": F.col("_nonneg")}, **kwargs,
+        ["user_id"], "tx_id", sums={"_run": F.col("_nonneg")}, materialize=True, **kwargs,
     )
     episodes = (
         marked.where(F.col("balance") < 0)

@@ -75,3 +75,20 @@ def test_sparse_order_values_stay_exact(spark):
         acc += i % 7
         want.append(acc)
     assert got == want
+
+
+def test_split_paths_of_derived_inputs_are_exact(spark, small_root):
+    """Episodes and ingest balances split with tiny blocks equal their unsplit results."""
+    from kassabok.operators import ingest
+    from kassabok.sources import load_ledger
+
+    lg = load_ledger(spark, small_root)
+    cols = ["user_id", "start_tx_id", "end_tx_id", "tx_count", "lowest_balance", "closed"]
+    assert _rows(balances.overdraft_episodes(lg.transactions, block_rows=3, max_hot_keys=1000), cols) == _rows(
+        balances.overdraft_episodes(lg.transactions), cols
+    )
+    subs = read_table(spark, small_root, "tx_submissions")
+    plain = ingest.record_transactions(subs, lg.users, lg.categories, lg.transactions, 0)
+    split = ingest.record_transactions(subs, lg.users, lg.categories, lg.transactions, 0, block_rows=5, max_hot_keys=1000)
+    outcome = ["seq", "tx_id", "balance", "warned", "reason"]
+    assert _rows(split, outcome) == _rows(plain, outcome)
