@@ -87,3 +87,8 @@ def test_batch_jobs_use_no_python_workers(spark, small_root):
     for job in jobs:
         plan = _plan(job(spark, small_root))
         assert "Python" not in plan and "ArrowEval" not in plan and "InPandas" not in plan, job.__name__
+
+
+def test_top_k_limits_each_task_before_the_shuffle(spark, small_root):
+    plan = _plan(report_jobs.largest_expenses_per_user(spark, small_root))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
