@@ -16,8 +16,8 @@ import pyarrow as pa
 SPACES = b" \t\n\r\x0b\x0c"
 _IS_SPACE = np.isin(np.arange(256), np.frombuffer(SPACES, np.uint8))
 _NEXT_SPACE = re.compile(rb"[ \t\n\r\x0b\x0c]")
-# Bytes hashed in one numpy pass: bounds the arrays of a task to a few times 8 MB.
-PACK_BYTES = 1 << 20
+# Bytes hashed in one numpy pass: bounds the arrays of a task to a few times 2 MB.
+PACK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _GRAM = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)

@@ -55,8 +55,9 @@ def _slot(grams: np.ndarray, bits: int) -> np.ndarray:
 def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> np.ndarray:
     """For each of 2**bits hash slots, how often its shingles occur in all documents' sets.
 
-    Each task fills one array; arrays are added in a tree, so the driver receives a few of
-    this fixed size.
+    Each task fills one array, cut off at 65,535 per slot; arrays are added in a tree, so the
+    driver receives a few of this fixed size. They are written first, so that the workers that
+    count and those that add don't take up memory at the same time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,12 +71,11 @@ def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> n
                     slots = []
             if slots:
                 np.add.at(counts, np.concatenate(slots), 1)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([np.minimum(counts, 65_535).astype(np.uint16).tobytes()], pa.binary())], ["counts"])
 
-    parts = docs.select("text").mapInArrow(run, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.uint32))
-    if not parts.getNumPartitions():
-        return np.zeros(1 << bits, np.uint32)
-    return parts.treeReduce(np.add)
+    counted = staged(docs.select("text").mapInArrow(run, "counts binary"), "shingle-counters")
+    parts = counted.rdd.map(lambda row: np.frombuffer(row.counts, np.uint16).astype(np.uint32))
+    return parts.treeAggregate(np.zeros(1 << bits, np.uint32), np.add, np.add)
 
 
 def _matches(counts: np.ndarray, base: int, needed: int) -> int:
