@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BITS = 26
+DEFAULT_BITS = 24
 
 
 def build(hashes: DataFrame, bits: int = DEFAULT_BITS) -> Broadcast:

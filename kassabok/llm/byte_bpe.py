@@ -19,7 +19,8 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from kassabok.llm.staging import map_batches
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,7 +95,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 ids = [coder.encode(text or "") for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 decoded = [coder.decode(ids or []) for ids in part.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(decoded, pa.binary())], ["doc_id", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, decoded binary")
+    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, decoded binary")
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -136,6 +137,6 @@ def round_trip_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFr
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return map_batches(
+        docs.select("doc_id", "text"), run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )

@@ -26,6 +26,7 @@ from kassabok.llm import (
 )
 from kassabok.llm.hashing import texts
 from kassabok.sources.tables import table_path
+from kassabok.llm.staging import map_batches
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,7 +66,7 @@ def _normalised_digests(docs: DataFrame) -> DataFrame:
             digests = [hashlib.sha256(t.lower()).hexdigest() for t in texts(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.string())], ["doc_id", "text_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text_sha256 string")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, text_sha256 string")
 
 
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kassabok.llm import bitmap
 from kassabok.llm.hashing import texts
-from kassabok.llm.staging import staged
+from kassabok.llm.staging import map_batches, staged
 
 PRIMES = (2147483647, 2147483629)
 BASES = (1313131961, 898989793)
@@ -66,7 +66,7 @@ def _hash_pieces(pieces: DataFrame, primes: tuple[int, int]) -> DataFrame:
                 ["doc_id", "piece", "h1", "s1", "h2", "s2", "bytes"],
             )
 
-    return pieces.mapInArrow(run, "doc_id long, piece int, h1 long, s1 long, h2 long, s2 long, bytes long")
+    return map_batches(pieces, run, "doc_id long, piece int, h1 long, s1 long, h2 long, s2 long, bytes long")
 
 
 def fingerprints(docs: DataFrame, *, long_chars: int = LONG_CHARS, primes: tuple[int, int] = PRIMES) -> DataFrame:
@@ -123,7 +123,7 @@ def _chunks(docs: DataFrame, wanted) -> DataFrame:
                 )
 
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
-    return keyed.mapInArrow(run, "doc_id long, chunk int, part binary")
+    return map_batches(keyed, run, "doc_id long, chunk int, part binary")
 
 
 def exact_duplicates(docs: DataFrame, *, long_chars: int = LONG_CHARS, primes: tuple[int, int] = PRIMES) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassabok.llm.hashing import gram_hashes, texts, word_hashes
-from kassabok.llm.staging import staged
+from kassabok.llm.staging import map_batches, staged
 
 BUCKET_BITS = 14
 # Labelled documents that the model of the wanted text is fitted on, at most.
@@ -49,7 +49,7 @@ def log_ratios(docs: DataFrame, wanted: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(raw), pa.array(target)], ["bucket", "raw", "target"])
 
     marked = docs.select("doc_id", "text").join(F.broadcast(wanted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
-    counts = marked.mapInArrow(run, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    counts = map_batches(marked, run, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
     found = counts.toArrow()
     raw, target = np.ones(size), np.ones(size)
     bucket = found.column("bucket").to_numpy()
@@ -105,7 +105,7 @@ def resample(docs: DataFrame, labels: DataFrame, *, share: float | None = None,
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(weight)], ["doc_id", "log_weight"])
 
     uniform = (F.xxhash64("doc_id", F.lit(seed)) / F.lit(2.0**64)) + 0.5 + 2.0**-55
-    weighted = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, log_weight double")
+    weighted = map_batches(docs.select("doc_id", "text"), run, "doc_id long, log_weight double")
     noisy = staged(weighted.withColumn("key", F.col("log_weight") - F.log(-F.log(F.least(uniform, F.lit(1 - 2.0**-53))))), "importance")
     if share is None:
         share = labels.agg(F.avg(F.coalesce(good, F.lit(False)).cast("double"))).first()[0] or 1.0

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from kassabok.functions.components import connected_components
 from kassabok.llm import bitmap
 from kassabok.llm.hashing import gram_hashes, texts, word_hashes
-from kassabok.llm.staging import staged
+from kassabok.llm.staging import map_batches, staged
 
 # log2 of the counters that estimate how many documents hold a shingle (4 bytes each).
-COUNTER_BITS = 22
+COUNTER_BITS = 21
 MAX_MATCHES = 4
 # Cost of comparing two sets, in looked-up prefix entries.
 COMPARE_COST = 30
@@ -73,9 +73,11 @@ def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> n
                 np.add.at(counts, np.concatenate(slots), 1)
         yield pa.RecordBatch.from_arrays([pa.array([np.minimum(counts, 65_535).astype(np.uint16).tobytes()], pa.binary())], ["counts"])
 
-    counted = staged(docs.select("text").mapInArrow(run, "counts binary"), "shingle-counters")
+    counted = staged(map_batches(docs.select("text"), run, "counts binary"), "shingle-counters")
+    if counted.isEmpty():
+        return np.zeros(1 << bits, np.uint32)
     parts = counted.rdd.map(lambda row: np.frombuffer(row.counts, np.uint16).astype(np.uint32))
-    return parts.treeAggregate(np.zeros(1 << bits, np.uint32), np.add, np.add)
+    return parts.treeReduce(np.add)
 
 
 def _matches(counts: np.ndarray, base: int, needed: int) -> int:
@@ -115,8 +117,8 @@ def _prefixes(docs: DataFrame, counters, words: int, percent: int, bits: int) ->
                 ["doc_id", "node", "size", "base", "matches", "prefix"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, node long, size int, base int, matches int, prefix array<long>"
+    return map_batches(
+        docs.select("doc_id", "text"), run, "doc_id long, node long, size int, base int, matches int, prefix array<long>"
     )
 
 
@@ -136,7 +138,7 @@ def _sets(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
                 )
 
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
-    return keyed.mapInArrow(run, "doc_id long, grams array<long>").join(members, "doc_id").select("node", "grams")
+    return map_batches(keyed, run, "doc_id long, grams array<long>").join(members, "doc_id").select("node", "grams")
 
 
 def _linked(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassabok.llm.hashing import mix
+from kassabok.llm.staging import map_batches
 
 SLOT_BITS = 19
 # A trigram belongs to a language if it makes up this share of the language's trigrams ...
@@ -97,8 +98,8 @@ def train(labelled: DataFrame) -> LanguageFilters:
     at most 1 / MIN_SHARE for each language.
     """
     counts = (
-        labelled.where("text is not null and lang is not null").select("lang", "text")
-        .mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        map_batches(labelled.where("text is not null and lang is not null").select("lang", "text"), _count, "lang string, gram long, n long")
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     usual = counts.select("lang", "gram", share.alias("share")).where(F.col("share") >= MIN_SHARE).toArrow()
@@ -156,4 +157,4 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
                 [*batch.schema.names, "lang_pred", "score"],
             )
 
-    return docs.mapInArrow(run, f"{schema}, lang_pred string, score double")
+    return map_batches(docs, run, f"{schema}, lang_pred string, score double")

@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from kassabok.llm import bitmap
 from kassabok.llm.hashing import mix, powers, texts, word_hashes
-from kassabok.llm.staging import staged
+from kassabok.llm.staging import map_batches, staged
 
 ROUNDS = 6
+# log2 of the bitmap that holds the repeated symbols (8 MB).
+SYMBOL_BITS = 26
 _BATCH_DOCS = 128
 _LEFT, _RIGHT, _RUN = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB), np.uint64(0x8EBC6AF09C88C6E3)
 _STEP = 0xD1342543DE82EF95
@@ -99,8 +101,8 @@ def _repeated_symbols(docs: DataFrame, length: int):
             names, n = np.unique(name[high - low <= length], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
 
-    names = docs.select("text").mapInArrow(run, "name long, n long")
-    return bitmap.build(names.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select("name"))
+    names = map_batches(docs.select("text"), run, "name long, n long")
+    return bitmap.build(names.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select("name"), SYMBOL_BITS)
 
 
 def _single_windows(docs: DataFrame, repeated, length: int) -> DataFrame:
@@ -118,7 +120,7 @@ def _single_windows(docs: DataFrame, repeated, length: int) -> DataFrame:
                 ["window", "doc_id", "at"],
             )
 
-    found = docs.select("doc_id", "text").mapInArrow(run, "window long, doc_id long, at int")
+    found = map_batches(docs.select("doc_id", "text"), run, "window long, doc_id long, at int")
     # A window with one occurrence is that occurrence, so nothing has to be joined back.
     once = found.groupBy("window").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at")).where("n = 1")
     return once.groupBy("doc_id").agg(F.collect_list("at").alias("single"))
@@ -161,4 +163,4 @@ def remove_long_repeats(docs: DataFrame, *, length: int = 35) -> DataFrame:
             )
 
     marked = docs.select("doc_id", "text").join(single.hint("shuffle_hash"), "doc_id", "left")
-    return marked.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
+    return map_batches(marked, run, "doc_id long, n_words long, n_removed long, kept string")
