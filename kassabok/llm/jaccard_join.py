@@ -9,9 +9,11 @@ its shingles before the two sets are compared.
 
 Documents with the same set are one node. Shingles that very many nodes have in their prefix,
 as in large families of copies, are handled in two steps, so that no family is expanded into
-all its pairs: first each node is compared with one random member per shared shingle, which
-ties most of the family together; then pairs are formed only between nodes that are still in
-different components.
+all its pairs. First each node is compared with a few members that have hardly any shingle of
+their own, as the original of a family does; that ties most of the family together. Then pairs
+are formed only between nodes that are still in different components, and only if their
+parity bits allow it: bit i tells whether a set has an odd number of shingles with hash i, so
+two sets differ in at least as many shingles as bits.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassabok.functions.components import connected_components
@@ -30,12 +32,16 @@ from kassabok.llm.hashing import gram_hashes, texts, word_hashes
 from kassabok.llm.staging import map_batches, staged
 
 # log2 of the counters that estimate how many documents hold a shingle (4 bytes each).
-COUNTER_BITS = 21
+COUNTER_BITS = 22
 MAX_MATCHES = 4
 # Cost of comparing two sets, in looked-up prefix entries.
 COMPARE_COST = 30
 # Nodes that share a prefix shingle before the family step takes it on.
 CROWD = 32
+# Shingles by which each node looks for a member to compare with in the family step.
+LEADS = 8
+PARITY_BITS = 512
+_PARITY = [f"parity{i}" for i in range(PARITY_BITS // 64)]
 _BATCH_DOCS = 512
 
 
@@ -89,12 +95,12 @@ def _matches(counts: np.ndarray, base: int, needed: int) -> int:
 
 
 def _prefixes(docs: DataFrame, counters, words: int, percent: int, bits: int) -> DataFrame:
-    """doc_id, node (hash of the set), size, matches, and the prefix in order, long enough for
-    MAX_MATCHES; base is its length for one match."""
+    """doc_id, node (hash of the set), size, matches, the parity bits, and the prefix in order,
+    long enough for MAX_MATCHES; base is its length for one match."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, bases, matches, prefixes = [], [], [], [], []
+            nodes, sizes, bases, matches, prefixes, odd = [], [], [], [], [], []
             for _, grams in _shingle_sets(batch, words):
                 size = len(grams)
                 needed = -(-size * percent // 100)
@@ -107,18 +113,21 @@ def _prefixes(docs: DataFrame, counters, words: int, percent: int, bits: int) ->
                 bases.append(base)
                 matches.append(_matches(common[order], base, needed) if size else 1)
                 prefixes.append(grams[order].view(np.int64))
+                odd.append(np.bincount((grams & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1)
             upto = np.cumsum([0, *map(len, prefixes)])
             values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
+            parity = np.packbits(np.array(odd, np.uint8).reshape(-1, PARITY_BITS), axis=1).view(np.int64).T
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(bases, pa.int32()),
                     pa.array(matches, pa.int32()), pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(values)),
+                    *(pa.array(np.ascontiguousarray(p)) for p in parity),
                 ],
-                ["doc_id", "node", "size", "base", "matches", "prefix"],
+                ["doc_id", "node", "size", "base", "matches", "prefix", *_PARITY],
             )
 
     return map_batches(
-        docs.select("doc_id", "text"), run, "doc_id long, node long, size int, base int, matches int, prefix array<long>"
+        docs.select("doc_id", "text"), run, "doc_id long, node long, size int, base int, matches int, prefix array<long>, " + ", ".join(f"{p} long" for p in _PARITY)
     )
 
 
@@ -168,7 +177,7 @@ def near_duplicates(
     spark = docs.sparkSession
     counters = spark.sparkContext.broadcast(shingle_counters(docs, words, counter_bits))
     marks = staged(_prefixes(docs, counters, words, percent, counter_bits), "prefixes")
-    nodes = marks.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = marks.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.min(p).alias(p) for p in _PARITY])
 
     entries = marks.where("node is not null").select(
         "node", "size", "base", "matches", F.posexplode("prefix").alias("at", "gram")
@@ -183,23 +192,26 @@ def near_duplicates(
     )
     alike = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b)")
 
-    crowded = entries.groupBy("gram").agg(F.count("*").alias("n"), F.expr("min_by(struct(node, size), xxhash64(gram, node))").alias("lead"))
+    common = F.count("*").over(Window.partitionBy("node"))
+    crowded = entries.withColumn("common", common).groupBy("gram").agg(F.count("*").alias("n"), F.expr("max_by(struct(node, size), common + pmod(xxhash64(gram, node), 4))").alias("lead"))
+    widest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "gram"))
     family = (
-        entries.join(crowded.where(F.col("n") > crowd), "gram")
+        entries.join(crowded.where(F.col("n") > crowd), "gram").withColumn("nth", widest).where(F.col("nth") <= LEADS)
         .select("node", "size", F.col("lead.node").alias("node_b"), F.col("lead.size").alias("size_b"))
         .where(alike & (F.col("node") != F.col("node_b")))
         .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
     )
-    ties = staged(_linked(docs, nodes, family, words, percent), "family-links")
-    known = connected_components(ties)
+    known = staged(connected_components(_linked(docs, nodes, family, words, percent)), "families")
     entries = entries.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     # In each shingle's list, the largest component is `main`; only pairs with another
     # component on one side are formed.
     sizes = entries.groupBy("gram", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("gram").agg(F.expr("max_by(component, struct(n, component))").alias("main"), F.count("*").alias("parts"))
-    entries = staged(entries.join(main.where("parts > 1").drop("parts"), "gram"), "open-entries")
-    other = entries.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "matches", "level", "component", "main")])
+    entries = staged(entries.join(main.where("parts > 1").drop("parts"), "gram").join(nodes.drop("doc_id"), "node"), "open-entries")
+    other = entries.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "matches", "level", "component", "main", *_PARITY)])
+    differ = " + ".join(f"bit_count({p} ^ {p}_b)" for p in _PARITY)
+    alike = alike & F.expr(f"({differ}) * {100 + percent} <= (size + size_b) * {100 - percent}")
     matches = F.least("matches", "matches_b")
     pairs = (
         entries.where("component != main").join(other, "gram")
@@ -210,7 +222,7 @@ def near_duplicates(
         .agg(F.count("*").alias("n"), F.first(matches).alias("matches"))
         .where("n >= matches").select("a", "b")
     )
-    links = ties.unionByName(_linked(docs, nodes, pairs, words, percent))
+    links = known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_linked(docs, nodes, pairs, words, percent))
     grouped = marks.select("doc_id", "node", "size").join(connected_components(links), "node", "left")
     group = F.coalesce("component", "node")
     first = grouped.where("node is not null").groupBy(group.alias("group")).agg(F.min("doc_id").alias("first"))
