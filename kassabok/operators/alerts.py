@@ -12,7 +12,7 @@ from kassabok.operators.balances import negative_balance_warnings, running_balan
 
 # A stored message that carries a readable balance: the prefix, then an optionally signed
 # decimal number with at most two decimals.
-_MESSAGE_NUMBER = "^" + WARNING_PREFIX + r"([+-]?[0-9]+(\.[0-9]{1,2})?)$"
+_MESSAGE_NUMBER = "^" + WARNING_PREFIX + r"([+-]?[0-9]+(\.[0-9]{1,2})?)\z"
 
 
 def latest_warnings(warnings: DataFrame, n: int = 50) -> DataFrame:

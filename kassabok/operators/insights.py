@@ -13,25 +13,22 @@ from kassabok.functions.dates import as_date, month_index
 from kassabok.functions.money import as_total
 from kassabok.functions.text import match_key, name_groups
 
-# Months of history behind a forecast, and the decay of an older month's weight.
-HISTORY_MONTHS = 12
+# Weight of a month relative to the one after it.
 DECAY = 0.6
 
-# Words shorter than this carry no signal for category suggestions.
-MIN_TOKEN_LENGTH = 2
+# Share of the risk score that rests on how often a user's past months had warnings.
+WARNING_WEIGHT = 0.2
 
 
 def forecast_monthly_expense(tx: DataFrame, categories: DataFrame, as_of) -> DataFrame:
     """Expected expense per user and category name group for the month after as_of: an
-    exponentially weighted mean of the last HISTORY_MONTHS months (empty months count as
-    zero), so recent months weigh most. Groups with no expense in that window get no row."""
+    exponentially weighted mean over the whole history (empty months count as zero), so recent
+    months weigh most. The plain mean runs from the group's first month with an expense."""
     as_of = as_date(as_of)
     last = as_of.year * 12 + as_of.month - 1
-    first = last - HISTORY_MONTHS + 1
-    lo = dt.date(first // 12, first % 12 + 1, 1)
     hi = dt.date((last + 1) // 12, (last + 1) % 12 + 1, 1)
     per_cat = (
-        tx.where((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)) & (F.col("amount") < 0))
+        tx.where((F.col("date") < F.lit(hi)) & (F.col("amount") < 0))
         .groupBy("user_id", "category_id", month_index(F.col("date")).alias("mi"))
         .agg((-F.sum("amount")).alias("spent"))
     )
@@ -39,13 +36,13 @@ def forecast_monthly_expense(tx: DataFrame, categories: DataFrame, as_of) -> Dat
     monthly = named.groupBy("user_id", match_key(F.col("name")).alias("_k"), "mi").agg(
         F.min("name").alias("name"), F.sum("spent").alias("spent")
     )
-    total_weight = sum(DECAY**age for age in range(HISTORY_MONTHS))
+    total_weight = 1 / (1 - DECAY)
     weight = F.pow(F.lit(DECAY), F.lit(last) - F.col("mi"))
     out = monthly.groupBy("user_id", "_k").agg(
         F.min("name").alias("category"),
         (F.sum(F.col("spent").cast("double") * weight) / F.lit(total_weight)).alias("_f"),
         F.count(F.lit(1)).alias("months_with_expense"),
-        as_total(F.sum("spent") / F.lit(HISTORY_MONTHS)).alias("mean_monthly_expense"),
+        as_total(F.sum("spent") / (F.lit(last + 1) - F.min("mi"))).alias("mean_monthly_expense"),
         as_total(F.sum(F.when(F.col("mi") == last, F.col("spent")).otherwise(F.lit(0)))).alias("last_month_expense"),
     )
     nxt = last + 1
@@ -59,39 +56,40 @@ def forecast_monthly_expense(tx: DataFrame, categories: DataFrame, as_of) -> Dat
 
 def overdraft_risk_next_month(tx: DataFrame, warnings: DataFrame, as_of) -> DataFrame:
     """Per user with transactions: balance on as_of, mean and spread of monthly net flow
-    over the last HISTORY_MONTHS months, months with stored warnings in that window, and a
-    risk score in [0, 1]: the chance that balance plus one more month's net flow falls below
-    zero if monthly nets are roughly normal (logistic approximation of the normal CDF)."""
+    since the user's first month, months with stored warnings, and a risk score in [0, 1]: the
+    chance that balance plus one more month's net flow falls below zero if monthly nets are
+    roughly normal (logistic approximation of the normal CDF), mixed with the share of months
+    that had warnings."""
     as_of = as_date(as_of)
     last = as_of.year * 12 + as_of.month - 1
-    first = last - HISTORY_MONTHS + 1
     dated = tx.where(F.col("date") <= F.lit(as_of))
     balance = dated.groupBy("user_id").agg(F.sum("amount").alias("balance"))
     nets = (
-        dated.where(month_index(F.col("date")) >= first)
-        .groupBy("user_id", month_index(F.col("date")).alias("mi"))
+        dated.groupBy("user_id", month_index(F.col("date")).alias("mi"))
         .agg(F.sum("amount").cast("double").alias("net"))
     )
-    n = float(HISTORY_MONTHS)
+    n = F.col("months")
     flow = nets.groupBy("user_id").agg(
-        (F.sum("net") / n).alias("mean_net"),
+        (F.lit(last + 1) - F.min("mi")).cast("double").alias("months"),
         F.sum(F.col("net") * F.col("net")).alias("_sq"),
         F.sum("net").alias("_s"),
     ).select(
-        "user_id", "mean_net",
+        "user_id", "months", (F.col("_s") / n).alias("mean_net"),
         F.sqrt(F.greatest(F.col("_sq") / n - (F.col("_s") / n) * (F.col("_s") / n), F.lit(0.0))).alias("std_net"),
     )
     wmonths = (
         warnings.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
         .select("user_id", (F.year("created_at") * 12 + F.month("created_at") - 1).alias("mi"))
-        .where((F.col("mi") >= first) & (F.col("mi") <= last))
+        .where(F.col("mi") <= last)
         .groupBy("user_id").agg(F.countDistinct("mi").alias("warning_months"))
     )
     joined = balance.join(flow, "user_id", "left").join(wmonths, "user_id", "left")
     mean = F.coalesce(F.col("mean_net"), F.lit(0.0))
     spread = F.greatest(F.coalesce(F.col("std_net"), F.lit(0.0)), F.lit(1.0))
     z = (F.col("balance").cast("double") + mean) / spread
-    risk = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(1.702) * z))
+    warned = F.least(F.coalesce(F.col("warning_months") / F.col("months"), F.lit(0.0)), F.lit(1.0))
+    flow_risk = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(1.702) * z))
+    risk = (1 - WARNING_WEIGHT) * flow_risk + WARNING_WEIGHT * warned
     return joined.select(
         "user_id",
         as_total(F.col("balance")).alias("balance"),
@@ -104,10 +102,9 @@ def overdraft_risk_next_month(tx: DataFrame, warnings: DataFrame, as_of) -> Data
 
 
 def _tokens(description, amount_sign) -> F.Column:
-    """Distinct lower-cased words (MIN_TOKEN_LENGTH letters or digits or more) of the
-    description, plus a token for the direction of the money."""
+    """Distinct lower-cased words (runs of letters and digits) of the description, plus a token for the direction of the money."""
     words = F.regexp_extract_all(
-        F.lower(F.coalesce(description, F.lit(""))), F.lit(r"[\p{L}\p{N}]{%d,}" % MIN_TOKEN_LENGTH), 0
+        F.lower(F.coalesce(description, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0
     )
     return F.array_distinct(F.concat(words, F.array(F.concat(F.lit("#dir:"), amount_sign))))
 
@@ -154,7 +151,7 @@ def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFr
         "seq", "user_id", "description",
         _tokens(
             F.col("description"),
-            F.when(F.lower(F.col("tx_type")) == "expense", "out").when(F.col("amount") < 0, "out").otherwise("in"),
+            F.when(F.lower(F.col("tx_type")) == "expense", "out").otherwise("in"),
         ).alias("toks"),
     ).checkpoint()
     own = name_groups(categories).where(F.col("user_id").isNotNull()).groupBy("user_id", "group_id").agg(

@@ -51,7 +51,7 @@ def check_unique(batch: DataFrame, existing: DataFrame | None, key: str, order_c
         checked = checked.withColumn("_exists", F.lit(None).cast("boolean"))
     flag = F.when(
         F.col("_uk").isNotNull()
-        & (F.coalesce(F.col("_exists"), F.lit(False)) | (F.col("_first").isNotNull() & (F.col(order_col) != F.col("_first")))),
+        & (F.coalesce(F.col("_exists"), F.lit(False)) | (F.col("_first").isNotNull() & (F.col(order_col) > F.col("_first")))),
         F.lit(f"{key}_taken"),
     )
     return _add(checked, [flag]).drop("_uk", "_first", "_exists")

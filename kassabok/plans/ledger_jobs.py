@@ -21,7 +21,7 @@ from kassabok.operators import balances, cascade, ingest, quality, synthetic
 from kassabok.plans.catalog import register_monthly_balance, register_negative_view
 from kassabok.session import work_dir
 from kassabok.sources import Ledger, load_ledger, read_table, table_path, write_table
-from kassabok.sources.tables import laid_out
+from kassabok.sources.tables import batch_path, laid_out
 
 TX_COLUMNS = ["tx_id", "user_id", "category_id", "date", "amount", "description"]
 
@@ -45,6 +45,17 @@ def _save(df: DataFrame, out_root: str, name: str, mode: str = "overwrite", part
     return df.sparkSession.read.parquet(table_path(out_root, name))
 
 
+def _with_appended(spark: SparkSession, root: str, out_root: str, name: str) -> DataFrame:
+    """A stored table and the rows that earlier runs appended to it under out_root."""
+    stored = read_table(spark, root, name)
+    return stored if out_root.rstrip("/") == root.rstrip("/") else stored.unionByName(read_table(spark, out_root, name))
+
+
+def _ledger_with_appended(spark: SparkSession, root: str, out_root: str) -> Ledger:
+    names = ("budget_users", "budget_categories", "budget_transactions", "balance_warnings")
+    return Ledger(*[_with_appended(spark, root, out_root, name) for name in names])
+
+
 def load_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
     """Read the four ledger tables with their declared types, register them as views under
     their stored names, and count rows per table."""
@@ -84,6 +95,9 @@ def bulk_load_ledger(spark: SparkSession, root: str, out_root: str | None = None
     only if every rule holds, write them and one warning per transaction that leaves its
     user below zero (in tx_id order) into the empty ledger at out_root."""
     out_root = out_root or work_dir(spark, "bulk_load_ledger")
+    filled = [name for name, df in load_ledger(spark, out_root).frames().items() if not df.isEmpty()]
+    if filled:
+        raise LedgerRejected(f"bulk load refused, the ledger already holds rows: {', '.join(filled)}")
     lg = load_ledger(spark, root)
     broken = (
         quality.ledger_integrity_audit(lg.users, lg.categories, lg.transactions)
@@ -92,21 +106,22 @@ def bulk_load_ledger(spark: SparkSession, root: str, out_root: str | None = None
     if broken:
         detail = ", ".join(f"{r['rule']}={r['violations']}" for r in broken)
         raise LedgerRejected(f"bulk load refused, nothing written: {detail}")
-    users = _save(lg.users, out_root, "budget_users")
-    cats = _save(lg.categories, out_root, "budget_categories")
-    tx = _save(lg.transactions, out_root, "budget_transactions")
-    warned = balances.negative_balance_warnings(tx)
+    # Warnings first: they are the only part that can still fail on the data.
+    warned = balances.negative_balance_warnings(lg.transactions)
     warnings = assign_ids(warned, "tx_id", "warning_id", 0).select(
         "warning_id", "tx_id", "user_id", "message", F.date_trunc("second", F.current_timestamp()).alias("created_at")
     )
     warnings = _save(warnings, out_root, "balance_warnings")
+    users = _save(lg.users, out_root, "budget_users")
+    cats = _save(lg.categories, out_root, "budget_categories")
+    tx = _save(lg.transactions, out_root, "budget_transactions")
     return cascade.table_counts(Ledger(users, cats, tx, warnings), "rows_written")
 
 
 def add_users(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Check sign-ups, append accepted users with new ids, report every sign-up."""
     out_root = out_root or work_dir(spark, "add_users")
-    users = read_table(spark, root, "budget_users")
+    users = _with_appended(spark, root, out_root, "budget_users")
     outcomes = ingest.add_users(read_table(spark, root, "user_signups"), users, largest_id(users, "user_id"))
     outcomes = _save(outcomes, out_root, "signup_outcomes")
     write_table(outcomes.where("accepted").select("user_id", "name", "email"), out_root, "budget_users", "append")
@@ -116,9 +131,9 @@ def add_users(spark: SparkSession, root: str, out_root: str | None = None) -> Da
 def add_categories(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Check category requests, append accepted ones with new ids, report every request."""
     out_root = out_root or work_dir(spark, "add_categories")
-    cats = read_table(spark, root, "budget_categories")
+    cats = _with_appended(spark, root, out_root, "budget_categories")
     outcomes = ingest.add_categories(
-        read_table(spark, root, "category_requests"), read_table(spark, root, "budget_users"),
+        read_table(spark, root, "category_requests"), _with_appended(spark, root, out_root, "budget_users"),
         largest_id(cats, "category_id"),
     )
     outcomes = _save(outcomes, out_root, "category_outcomes")
@@ -142,14 +157,14 @@ def _append_results(outcomes: DataFrame, out_root: str, warnings_after: int, bat
         writer = laid_out(df, name).write.mode(mode)
         if part:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
-        writer.parquet(table_path(out_root, name))
+        writer.parquet(batch_path(out_root, name) if part else table_path(out_root, name))
 
 
 def record_transactions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Sign, check and record submitted transactions; quarantine rejected ones; flag rows
     that leave their user's balance below zero and append a warning for each."""
     out_root = out_root or work_dir(spark, "record_transactions")
-    lg = load_ledger(spark, root)
+    lg = _ledger_with_appended(spark, root, out_root)
     checked = _save(
         ingest.check_submissions(read_table(spark, root, "tx_submissions"), lg.users, lg.categories),
         out_root, "checked_submissions",
@@ -207,7 +222,8 @@ def batched_record_transactions(
             earlier = spark.read.parquet(outcomes_path).where(F.col("batch") < b)
             flows = earlier.where("accepted").groupBy("user_id").agg(F.sum("amount").alias("balance"))
             openings = stored.unionByName(flows)
-            written = spark.read.parquet(table_path(out_root, "balance_warnings")).where(F.col("batch") < b)
+            written = spark.read.schema("warning_id long, batch int").parquet(batch_path(out_root, "balance_warnings"))
+            written = written.where(F.col("batch") < b)
             warnings_after = max(warn_base, largest_id(written, "warning_id"))
         rows = checked.where(F.col("batch") == b).drop("batch")
         result = ingest.post_submissions(rows, openings, start_after, total_rows=rows_bound).withColumn("batch", F.lit(b))
@@ -227,14 +243,15 @@ def generate_test_data(
     """Add five starter categories to every user and fifty generated transactions, recorded
     like any other transaction (new ids, balances, warnings). Returns the generated rows."""
     out_root = out_root or work_dir(spark, "generate_test_data")
-    lg = load_ledger(spark, root)
+    lg = _ledger_with_appended(spark, root, out_root)
     new_cats = _save(
-        synthetic.starter_categories(lg.users, largest_id(lg.categories, "category_id")), out_root, "budget_categories"
+        synthetic.starter_categories(lg.users, largest_id(lg.categories, "category_id")), out_root, "generated_categories"
     )
     generated = _save(
         synthetic.generate_transactions(lg.users, lg.categories.unionByName(new_cats), as_of, seed),
         out_root, "generated_transactions",
     )
+    write_table(new_cats, out_root, "budget_categories", "append")
     # Arrival order of generated rows: by user, then draw number.
     as_checked = generated.select(
         (F.col("user_id") * F.lit(64) + F.col("draw")).alias("seq"), "user_id", "category_id", "date", "amount",
@@ -252,12 +269,15 @@ def generate_test_data(
     return generated.select("user_id", "category_id", "date", "amount", "description")
 
 
-def _write_ledger(spark: SparkSession, ledger: Ledger, out_root: str) -> Ledger:
+def _write_ledger(spark: SparkSession, ledger: Ledger, root: str, out_root: str) -> Ledger:
+    """Write a complete new ledger, warnings included; never over the one it is read from."""
+    if out_root.rstrip("/") == root.rstrip("/"):
+        raise ValueError("deletes write a new ledger: out_root must differ from the ledger folder")
     return Ledger(
         users=_save(ledger.users, out_root, "budget_users"),
         categories=_save(ledger.categories, out_root, "budget_categories"),
         transactions=_save(ledger.transactions, out_root, "budget_transactions"),
-        warnings=ledger.warnings,
+        warnings=_save(ledger.warnings, out_root, "balance_warnings"),
     )
 
 
@@ -267,7 +287,7 @@ def delete_users_cascade(
     """Delete users, their categories and every transaction reached through either; write
     the remaining tables (warnings stay as they are) and count the rows left."""
     out_root = out_root or work_dir(spark, "delete_users_cascade")
-    kept = _write_ledger(spark, cascade.delete_users(load_ledger(spark, root), user_ids), out_root)
+    kept = _write_ledger(spark, cascade.delete_users(load_ledger(spark, root), user_ids), root, out_root)
     return cascade.table_counts(kept, "rows_remaining")
 
 
@@ -276,7 +296,7 @@ def delete_categories_cascade(
 ) -> DataFrame:
     """Delete categories and every transaction filed under them; users and warnings stay."""
     out_root = out_root or work_dir(spark, "delete_categories_cascade")
-    kept = _write_ledger(spark, cascade.delete_categories(load_ledger(spark, root), category_ids), out_root)
+    kept = _write_ledger(spark, cascade.delete_categories(load_ledger(spark, root), category_ids), root, out_root)
     return cascade.table_counts(kept, "rows_remaining")
 
 

@@ -20,7 +20,7 @@ from kassabok.functions.money import as_balance, as_total, expense_part, income_
 from kassabok.operators.ingest import rank_accepted
 from kassabok.session import work_dir
 from kassabok.sources import load_ledger
-from kassabok.sources.tables import table_path
+from kassabok.sources.tables import batch_path, table_path
 from kassabok.streaming import sinks, state
 from kassabok.streaming.source import checked_stream, submission_stream
 
@@ -78,7 +78,7 @@ def stream_record_transactions(
         )
 
     _run(checked, handle, f"{out_root}/_checkpoints/record")
-    return spark.read.parquet(table_path(out_root, "stream_outcomes")).select(
+    return spark.read.parquet(batch_path(out_root, "stream_outcomes")).select(
         "seq", "tx_id", "user_id", "category_id", "date", "amount", "accepted", "reason"
     )
 
@@ -145,7 +145,7 @@ def stream_balance_warnings(
     carrying balances across micro-batches and restarts."""
     out_root = out_root or work_dir(spark, "stream_balance_warnings")
     _user_balance_stream(spark, root, out_root, max_files_per_trigger)
-    warnings = sinks.read_if_exists(spark, table_path(out_root, "balance_warnings"))
+    warnings = sinks.read_if_exists(spark, batch_path(out_root, "balance_warnings"))
     if warnings is None:
         return spark.createDataFrame([], "seq bigint, user_id bigint, balance decimal(16,2), message string")
     return warnings.select("seq", "user_id", "balance", "message")
@@ -193,7 +193,7 @@ def stream_current_balances(
     _accepted_batches(spark, root, out_root, "balances", max_files_per_trigger, on_batch)
     lg = load_ledger(spark, root)
     stored = lg.transactions.groupBy("user_id").agg(F.sum("amount").alias("_sb"), F.count(F.lit(1)).alias("_sn"))
-    deltas = sinks.read_if_exists(spark, table_path(out_root, "balance_deltas"))
+    deltas = sinks.read_if_exists(spark, batch_path(out_root, "balance_deltas"))
     if deltas is None:
         deltas = spark.createDataFrame([], "user_id bigint, amount decimal(20,2), n bigint, last_seq bigint")
     streamed = deltas.groupBy("user_id").agg(
@@ -231,7 +231,7 @@ def stream_monthly_income_expense(
         income_part(F.col("amount")).cast("decimal(20,2)").alias("income"),
         expense_part(F.col("amount")).cast("decimal(20,2)").alias("expense"),
     )
-    deltas = sinks.read_if_exists(spark, table_path(out_root, "month_deltas"))
+    deltas = sinks.read_if_exists(spark, batch_path(out_root, "month_deltas"))
     rows = stored if deltas is None else stored.unionByName(
         deltas.select(
             "user_id", "year", "month",

@@ -19,6 +19,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def batch_path(root: str, name: str) -> str:
+    """Folder for rows of a table that are appended in numbered batches, one partition each.
+
+    It lies beside the plain table: Spark would skip the plain files of a folder that also
+    holds partitions."""
+    return f"{root.rstrip('/')}/{name}.batches.parquet"
+
+
 def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     try:
         return spark.read.parquet(path).schema
@@ -31,7 +39,7 @@ def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored table with its declared types.
+    """Read a stored table with its declared types, rows appended in batches included.
 
     A missing table reads as empty with the declared types. A stored column of another type
     (or a missing declared column) raises SchemaMismatch: nothing is cast silently.
@@ -39,8 +47,15 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     schema = schema or ALL_TABLES[name]
     path = table_path(root, name)
     stored = _stored_schema(spark, path)
+    if _stored_schema(spark, batch_path(root, name)) is not None:
+        batches = spark.read.schema(schema).parquet(batch_path(root, name)).select(schema.names)
+        return batches if stored is None else _typed(spark, path, name, stored, schema).unionByName(batches)
     if stored is None:
         return spark.createDataFrame([], schema)
+    return _typed(spark, path, name, stored, schema)
+
+
+def _typed(spark: SparkSession, path: str, name: str, stored: T.StructType, schema: T.StructType) -> DataFrame:
     stored_types = {f.name: f.dataType for f in stored.fields}
     for field in schema.fields:
         found = stored_types.get(field.name)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kassabok.operators import ingest, reports
 from kassabok.plans import ledger_jobs, stream_jobs
 from kassabok.sources import load_ledger, read_table, table_path
+from kassabok.sources.tables import batch_path
 from kassabok.sources.schemas import LEDGER_TABLES
 
 PARTS = 6
@@ -68,7 +69,7 @@ def test_stream_jobs_survive_restart(spark, small_root, arrival, tmp_path):
         "seq", "user_id", "balance", F.concat(F.lit("Saldo negativt: "), F.col("balance").cast("string"))
     )
     assert sorted(map(tuple, results["warn"].collect())) == sorted(map(tuple, want_warn.collect()))
-    stored = spark.read.parquet(table_path(outs["warn"], "balance_warnings"))
+    stored = spark.read.parquet(batch_path(outs["warn"], "balance_warnings"))
     got_ids = sorted(map(tuple, stored.select("seq", "tx_id").collect()))
     assert got_ids == sorted(map(tuple, whole.where("warned").select("seq", "tx_id").collect()))
     ids = [r.warning_id for r in stored.orderBy("seq").collect()]
