@@ -32,7 +32,7 @@ from kassabok.llm.hashing import gram_hashes, texts, word_hashes
 from kassabok.llm.staging import map_batches, staged
 
 # log2 of the counters that estimate how many documents hold a shingle (4 bytes each).
-COUNTER_BITS = 22
+COUNTER_BITS = 21
 MAX_MATCHES = 4
 # Cost of comparing two sets, in looked-up prefix entries.
 COMPARE_COST = 30
@@ -177,6 +177,7 @@ def near_duplicates(
     spark = docs.sparkSession
     counters = spark.sparkContext.broadcast(shingle_counters(docs, words, counter_bits))
     marks = staged(_prefixes(docs, counters, words, percent, counter_bits), "prefixes")
+    counters.destroy()
     nodes = marks.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.min(p).alias(p) for p in _PARITY])
 
     entries = marks.where("node is not null").select(
