@@ -50,19 +50,15 @@ def warnings_reconciliation(warnings: DataFrame, tx: DataFrame, **kwargs) -> Dat
     expected = negative_balance_warnings(tx, **kwargs).select(
         "tx_id", F.col("user_id").alias("e_user"), F.col("message").alias("expected_message")
     )
-    stored = warnings.where(F.col("tx_id").isNotNull()).select("tx_id", "user_id", "message")
-    compared = (
-        stored.join(expected, "tx_id", "left")
-        .groupBy("tx_id")
-        .agg(
-            F.count(F.lit(1)).alias("stored_count"),
-            F.max(F.col("expected_message").isNotNull()).alias("_has_expected"),
-            F.max(
-                ~(F.col("user_id").eqNullSafe(F.col("e_user")) & F.col("message").eqNullSafe(F.col("expected_message")))
-            ).alias("_differs"),
-        )
+    # All stored rows of a transaction are as expected when the smallest and the largest are.
+    row = F.struct("user_id", "message")
+    stored = warnings.where(F.col("tx_id").isNotNull()).groupBy("tx_id").agg(
+        F.count(F.lit(1)).alias("stored_count"), F.min(row).alias("_low"), F.max(row).alias("_high")
+    )
+    wanted = F.struct(F.col("e_user").alias("user_id"), F.col("expected_message").alias("message"))
+    both = expected.join(stored, "tx_id", "full_outer").withColumn(
+        "_differs", ~(F.col("_low").eqNullSafe(wanted) & F.col("_high").eqNullSafe(wanted))
     )
-    both = expected.join(compared, "tx_id", "full_outer")
     status = (
         F.when(F.col("stored_count").isNull(), F.lit("missing"))
         .when(F.col("expected_message").isNull(), F.lit("extra"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kassabok.functions.ids import assign_ids, largest_id
 from kassabok.functions.prefix import global_rank
-from kassabok.operators import balances, cascade, ingest, quality, synthetic
+from kassabok.operators import balances, cascade, grouping, ingest, quality, synthetic
 from kassabok.plans.catalog import register_monthly_balance, register_negative_view
 from kassabok.session import work_dir
 from kassabok.sources import Ledger, load_ledger, read_table, table_path, write_table
@@ -272,7 +272,7 @@ def generate_test_data(
 def _write_ledger(spark: SparkSession, ledger: Ledger, root: str, out_root: str) -> Ledger:
     """Write a complete new ledger, warnings included; never over the one it is read from."""
     if out_root.rstrip("/") == root.rstrip("/"):
-        raise ValueError("deletes write a new ledger: out_root must differ from the ledger folder")
+        raise ValueError("this job writes a new ledger: out_root must differ from the ledger folder")
     return Ledger(
         users=_save(ledger.users, out_root, "budget_users"),
         categories=_save(ledger.categories, out_root, "budget_categories"),
@@ -300,6 +300,17 @@ def delete_categories_cascade(
     return cascade.table_counts(kept, "rows_remaining")
 
 
+def category_rename_merge(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Merge each user's categories whose names match ignoring case and accents, and write the
+    ledger with its transactions moved to the kept ones. Returns the removed categories."""
+    out_root = out_root or work_dir(spark, "category_rename_merge")
+    lg = load_ledger(spark, root)
+    removed = _save(grouping.matching_categories(lg.categories, lg.transactions), out_root, "merged_categories")
+    categories, tx = grouping.merge_categories(lg.categories, lg.transactions, removed)
+    _write_ledger(spark, Ledger(lg.users, categories, tx, lg.warnings), root, out_root)
+    return removed
+
+
 # Reference SQL (DuckDB) for the ingest jobs, over the input tables as stored.
 
 # Every submission checked, signed and numbered: the outcome record_transactions reports.
@@ -412,3 +423,12 @@ UNION ALL SELECT 'balance_warnings', count(*) FROM balance_warnings
 
 # The negative_transactions view's rows.
 NEGATIVE_TRANSACTIONS_VIEW_SQL = "SELECT * FROM budget_transactions WHERE amount < 0"
+
+# Categories merged into another of the same user whose name matches.
+CATEGORY_RENAME_MERGE_SQL = """
+WITH g AS (
+  SELECT category_id, user_id, min(category_id) OVER w AS kept_id, min(name) OVER w AS name
+  FROM budget_categories WINDOW w AS (PARTITION BY user_id, lower(strip_accents(name))))
+SELECT *, (SELECT count(*) FROM budget_transactions t WHERE t.category_id = g.category_id) AS tx_moved
+FROM g WHERE category_id <> kept_id
+"""

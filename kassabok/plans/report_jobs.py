@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassabok.operators import analytics, quality, reports
+from kassabok.operators import analytics, grouping, history, quality, reports
 from kassabok.sources import load_ledger, read_table
 
 AS_OF = dt.date(2025, 6, 30)
@@ -409,3 +409,79 @@ SELECT user_id, merchant, count(*) AS months, sum(n) AS tx_count, CAST(-sum(s) A
        min(d0) AS first_date, max(d1) AS last_date
 FROM m GROUP BY user_id, merchant HAVING count(*) >= 3
 """
+
+
+def account_statement(
+    spark: SparkSession, root: str, user_id: int | None = None, year: int | None = None, month: int | None = None
+) -> DataFrame:
+    lg = load_ledger(spark, root)
+    return history.account_statement(lg.transactions, lg.categories, user_id, year, month)
+
+
+ACCOUNT_STATEMENT_SQL = """
+SELECT t.tx_id, t.user_id, t.date, c.name AS category, t.amount, t.description,
+       CAST(sum(t.amount) OVER (PARTITION BY t.user_id ORDER BY t.date, t.tx_id) AS DECIMAL(20,2)) AS balance
+FROM budget_transactions t LEFT JOIN budget_categories c ON t.category_id = c.category_id
+"""
+
+
+def monthly_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.monthly_balance_history(
+        read_table(spark, root, "budget_transactions"), read_table(spark, root, "budget_arrivals")
+    )
+
+
+MONTHLY_BALANCE_HISTORY_SQL = """
+WITH a AS (
+  SELECT t.*, v.arrived_on, sum(amount) OVER (PARTITION BY user_id ORDER BY t.tx_id) AS running
+  FROM budget_transactions t LEFT JOIN budget_arrivals v ON t.tx_id = v.tx_id),
+m AS (
+  SELECT user_id, unnest(generate_series(date_trunc('month', min(arrived_on)), date_trunc('month', max(arrived_on)),
+                                         INTERVAL 1 MONTH)) AS start
+  FROM a WHERE arrived_on IS NOT NULL GROUP BY user_id)
+SELECT m.user_id, CAST(year(m.start) AS INTEGER) AS year, CAST(month(m.start) AS INTEGER) AS month,
+       CAST(coalesce(sum(amount) FILTER (WHERE arrived_on IS NULL OR arrived_on < m.start + INTERVAL 1 MONTH), 0)
+            AS DECIMAL(20,2)) AS balance,
+       CAST(coalesce(sum(amount) FILTER (WHERE date < m.start + INTERVAL 1 MONTH), 0) AS DECIMAL(20,2)) AS booked_balance,
+       count(*) FILTER (WHERE running < 0 AND date_trunc('month', arrived_on) = m.start) AS warnings
+FROM m JOIN a ON a.user_id = m.user_id GROUP BY m.user_id, m.start
+"""
+
+
+def independent_account_groups(spark: SparkSession, root: str) -> DataFrame:
+    lg = load_ledger(spark, root)
+    return grouping.independent_account_groups(lg.users, lg.categories, lg.transactions)
+
+
+INDEPENDENT_ACCOUNT_GROUPS_SQL = """
+WITH RECURSIVE l AS (
+  SELECT DISTINCT t.user_id AS a, c.user_id AS b
+  FROM budget_transactions t JOIN budget_categories c ON t.category_id = c.category_id
+  WHERE t.user_id IN (SELECT user_id FROM budget_users) AND c.user_id IN (SELECT user_id FROM budget_users)),
+e AS (SELECT a, b FROM l UNION SELECT b, a FROM l),
+r AS (SELECT user_id, user_id AS other FROM budget_users
+      UNION SELECT r.user_id, e.b FROM r JOIN e ON e.a = r.other),
+g AS (SELECT user_id, min(other) AS group_id FROM r GROUP BY user_id)
+SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS members FROM g
+"""
+
+
+def unusual_expenses(spark: SparkSession, root: str, factor: float = 10, min_count: int = 5) -> DataFrame:
+    lg = load_ledger(spark, root)
+    return grouping.unusual_expenses(lg.transactions, lg.categories, factor, min_count)
+
+
+UNUSUAL_EXPENSES_SQL = """
+WITH e AS (
+  SELECT t.tx_id, t.user_id, t.date, c.name, -t.amount AS expense, lower(strip_accents(c.name)) AS k
+  FROM budget_transactions t JOIN budget_categories c ON t.category_id = c.category_id WHERE t.amount < 0),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, k ORDER BY expense) AS i, count(*) OVER (PARTITION BY user_id, k) AS n FROM e),
+g AS (
+  SELECT user_id, k, min(name) AS category,
+         CAST(sum(expense) FILTER (WHERE i IN ((n + 1) // 2, n // 2 + 1)) * 1000
+              / count(*) FILTER (WHERE i IN ((n + 1) // 2, n // 2 + 1)) AS BIGINT) AS mills
+  FROM n GROUP BY user_id, k HAVING count(*) >= 5)
+SELECT e.tx_id, e.user_id, e.date, g.category, e.expense, CAST(g.mills / 1000 AS DECIMAL(12,3)) AS typical
+FROM e JOIN g ON e.user_id = g.user_id AND e.k = g.k WHERE e.expense * 1000 > 10 * g.mills
+"""

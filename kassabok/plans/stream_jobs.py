@@ -10,26 +10,18 @@ source folder receives files in arrival order.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kassabok.functions.ids import largest_id
-from kassabok.functions.money import as_balance, as_total, expense_part, income_part, warning_message, zero
-from kassabok.operators.ingest import rank_accepted
+from kassabok.functions.money import as_total, expense_part, income_part, warning_message, zero
+from kassabok.operators.ingest import check_references
 from kassabok.session import work_dir
 from kassabok.sources import load_ledger
-from kassabok.sources.tables import batch_path, table_path
-from kassabok.streaming import sinks, state
-from kassabok.streaming.source import checked_stream, submission_stream
+from kassabok.sources.tables import batch_path
+from kassabok.streaming import recording, sinks
+from kassabok.streaming.source import submission_stream
 
-# The state functions run in Python workers on the executors; ship their module by value so
-# executors need pandas but not this package.
-cloudpickle.register_pickle_by_value(state)
-
-# Files read per micro-batch. A backlog is worked off in bounded batches, so the rows one
-# account brings to the keyed state function in one call stay bounded too.
+# Files read per micro-batch: a backlog is worked off in bounded batches.
 MAX_FILES_PER_TRIGGER = 64
 
 
@@ -41,114 +33,56 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
     query.awaitTermination()
 
 
+def _record_stream(
+    spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None, table: str = "tx_submissions",
+    carry: tuple[str, ...] = (), created_at=None,
+) -> DataFrame:
+    """Record a stream of submissions with their warnings; returns the outcome of every seq."""
+    lg = load_ledger(spark, root)
+    recording.start(lg, out_root)
+    checked = check_references(submission_stream(spark, root, max_files_per_trigger, table), lg.users, lg.categories, carry)
+    _run(
+        checked, lambda batch, batch_id: recording.record_batch(batch, batch_id, out_root, created_at),
+        f"{out_root}/_checkpoints/record",
+    )
+    return spark.read.parquet(batch_path(out_root, "stream_outcomes"))
+
+
 def stream_record_transactions(
     spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Continuously check, sign and number submissions: accepted rows are appended to the
-    transactions table and rejected ones to the quarantine, one partition per micro-batch."""
+    transactions table, with a warning for each that leaves its user below zero, and rejected
+    ones to the quarantine, one partition per micro-batch."""
     out_root = out_root or work_dir(spark, "stream_record_transactions")
-    lg = load_ledger(spark, root)
-    tx_base = largest_id(lg.transactions, "tx_id")
-    checked = checked_stream(submission_stream(spark, root, max_files_per_trigger), lg.users, lg.categories)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        staged = sinks.write_batch(batch.dropDuplicates(["seq"]), out_root, "stream_staging", batch_id)
-        bounds = staged.agg(F.min("seq"), F.max("seq")).first()
-        if bounds[0] is None:
-            return
-        seen = sinks.earlier_batches(session, out_root, "stream_outcomes", batch_id)
-        if seen is not None:
-            # Redeliveries of earlier batches: only the seq range of this batch can match,
-            # and that range filter reaches the Parquet scan.
-            earlier = seen.where(F.col("seq").between(bounds[0], bounds[1])).select("seq")
-            staged = staged.join(earlier, "seq", "left_anti")
-        start_after = sinks.largest_before(session, out_root, "stream_outcomes", "tx_id", batch_id, tx_base)
-        outcomes = sinks.write_batch(rank_accepted(staged, start_after, "tx_id"), out_root, "stream_outcomes", batch_id)
-        sinks.write_batch(
-            outcomes.where("accepted").select("tx_id", "user_id", "category_id", "date", "amount", "description"),
-            out_root, "budget_transactions", batch_id,
-        )
-        sinks.write_batch(
-            outcomes.where(~F.col("accepted")).select(
-                "seq", "user_id", "category_id", F.col("submitted_date").alias("date"),
-                F.col("submitted_amount").alias("amount"), "tx_type", "description", "reason",
-            ),
-            out_root, "tx_quarantine", batch_id,
-        )
-
-    _run(checked, handle, f"{out_root}/_checkpoints/record")
-    return spark.read.parquet(batch_path(out_root, "stream_outcomes")).select(
+    return _record_stream(spark, root, out_root, max_files_per_trigger).select(
         "seq", "tx_id", "user_id", "category_id", "date", "amount", "accepted", "reason"
     )
 
 
-def _openings(lg, out_root: str) -> DataFrame:
-    """Stored balance and row count per user, written once so every micro-batch joins a
-    small stored table instead of re-aggregating the ledger."""
-    path = table_path(out_root, "stream_openings")
-    existing = sinks.read_if_exists(lg.users.sparkSession, path)
-    if existing is not None:
-        return existing
-    totals = lg.transactions.groupBy("user_id").agg(
-        F.sum("amount").alias("opening_balance"), F.count(F.lit(1)).alias("opening_count")
-    )
-    totals.write.mode("overwrite").parquet(path)
-    return lg.users.sparkSession.read.parquet(path)
-
-
-def _user_balance_stream(spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None) -> None:
-    """Keep every user's balance and row count in keyed state. Each micro-batch writes the
-    applied submissions with their tx ids (continuing after the largest issued) and
-    balances, and a warning with a new warning id for each balance below zero."""
-    lg = load_ledger(spark, root)
-    tx_base = largest_id(lg.transactions, "tx_id")
-    warn_base = largest_id(lg.warnings, "warning_id")
-    openings = _openings(lg, out_root)
-    accepted = checked_stream(submission_stream(spark, root, max_files_per_trigger), lg.users, lg.categories).where(
-        "accepted"
-    )
-    rows = accepted.select("seq", "user_id", "amount").join(openings, "user_id", "left")
-    updates = rows.groupBy("user_id").applyInPandasWithState(
-        state.user_balances, state.USER_UPDATES, state.USER_STATE, "append", GroupStateTimeout.NoTimeout
+def stream_balance_warnings(
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """The warnings raised while recording submissions: one for every accepted submission that
+    leaves its user below zero, carrying balances across micro-batches and restarts."""
+    out_root = out_root or work_dir(spark, "stream_balance_warnings")
+    return _record_stream(spark, root, out_root, max_files_per_trigger).where("warned").select(
+        "seq", "user_id", "balance", warning_message(F.col("balance")).alias("message")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        # The numbering below reads the batch twice; keep it so the state function runs once
-        # (a lost block is recomputed from the same state version).
-        batch = batch.persist()
-        tx_after = sinks.largest_before(session, out_root, "balance_updates", "tx_id", batch_id, tx_base)
-        numbered = rank_accepted(batch.withColumn("accepted", F.lit(True)), tx_after, "tx_id").drop("accepted")
-        applied = sinks.write_batch(numbered, out_root, "balance_updates", batch_id)
-        batch.unpersist()
-        start_after = sinks.largest_before(session, out_root, "balance_warnings", "warning_id", batch_id, warn_base)
-        warned = applied.where(F.col("balance") < 0).select(
-            "seq", "tx_id", "user_id", as_balance(F.col("balance")).alias("balance"), F.lit(True).alias("accepted")
-        )
-        ranked = rank_accepted(warned, start_after, "warning_id")
-        sinks.write_batch(
-            ranked.select(
-                "warning_id", "tx_id", "user_id", warning_message(F.col("balance")).alias("message"),
-                F.date_trunc("second", F.current_timestamp()).alias("created_at"), "seq", "balance",
-            ),
-            out_root, "balance_warnings", batch_id,
-        )
-
-    _run(updates, handle, f"{out_root}/_checkpoints/balances")
-
 
-def stream_balance_warnings(
+def stream_record_and_warn(
     spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Raise a warning for every accepted submission that leaves its user below zero,
-    carrying balances across micro-batches and restarts."""
-    out_root = out_root or work_dir(spark, "stream_balance_warnings")
-    _user_balance_stream(spark, root, out_root, max_files_per_trigger)
-    warnings = sinks.read_if_exists(spark, batch_path(out_root, "balance_warnings"))
-    if warnings is None:
-        return spark.createDataFrame([], "seq bigint, user_id bigint, balance decimal(16,2), message string")
-    return warnings.select("seq", "user_id", "balance", "message")
+    """Record the timed submissions and raise each warning in the same micro-batch as the
+    transaction that causes it, stamped with that submission's arrival time."""
+    out_root = out_root or work_dir(spark, "stream_record_and_warn")
+    outcomes = _record_stream(
+        spark, root, out_root, max_files_per_trigger, "timed_submissions", ("arrived_at",), F.col("arrived_at")
+    )
+    return outcomes.select(
+        "seq", "tx_id", "user_id", "category_id", "date", "amount", "balance", "accepted", "reason", "warning_id", "created_at"
+    )
 
 
 def _accepted_batches(spark: SparkSession, root: str, out_root: str, name: str, max_files_per_trigger, on_batch) -> None:
@@ -157,7 +91,7 @@ def _accepted_batches(spark: SparkSession, root: str, out_root: str, name: str,
     operators: the seen-set is the staged seqs of earlier batches, read back with a seq
     range filter that reaches the Parquet scan."""
     lg = load_ledger(spark, root)
-    accepted = checked_stream(submission_stream(spark, root, max_files_per_trigger), lg.users, lg.categories).where(
+    accepted = check_references(submission_stream(spark, root, max_files_per_trigger), lg.users, lg.categories).where(
         "accepted"
     ).select("seq", "user_id", "date", "amount")
     staging = f"{name}_staging"

@@ -50,6 +50,11 @@ TX_SUBMISSIONS = _schema(
     ("description", T.StringType()),
 )
 
+# A second feed of submissions, stamped with the time each first arrived.
+TIMED_SUBMISSIONS = T.StructType([*TX_SUBMISSIONS.fields, T.StructField("arrived_at", T.TimestampType())])
+
+ARRIVALS = _schema(("tx_id", T.LongType()), ("arrived_on", T.DateType()))
+
 BALANCE_REQUESTS = _schema(
     ("request_id", T.LongType()), ("user_id", T.LongType()), ("month", T.IntegerType()), ("year", T.IntegerType())
 )
@@ -69,4 +74,6 @@ ALL_TABLES = {
     "category_requests": CATEGORY_REQUESTS,
     "tx_submissions": TX_SUBMISSIONS,
     "balance_requests": BALANCE_REQUESTS,
+    "timed_submissions": TIMED_SUBMISSIONS,
+    "budget_arrivals": ARRIVALS,
 }

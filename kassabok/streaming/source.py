@@ -1,31 +1,20 @@
-"""The submission stream and its checks against the (static) users and categories."""
+"""The stream of submissions that arrive as Parquet files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kassabok.operators.ingest import signed_outcome
-from kassabok.sources.schemas import TX_SUBMISSIONS
+from kassabok.sources.schemas import ALL_TABLES
 from kassabok.sources.tables import table_path
 
 
-def submission_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read tx_submissions under root as a stream with its declared schema. The table may
-    be one Parquet file or a folder that keeps receiving files; a glob covers both."""
-    path = table_path(root, "tx_submissions")
-    reader = spark.readStream.schema(TX_SUBMISSIONS)
+def submission_stream(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, table: str = "tx_submissions"
+) -> DataFrame:
+    """Read a table of submissions under root as a stream with its declared schema. The table
+    may be one Parquet file or a folder that keeps receiving files; a glob covers both."""
+    path = table_path(root, table)
+    reader = spark.readStream.schema(ALL_TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
-
-
-def checked_stream(stream: DataFrame, users: DataFrame, categories: DataFrame) -> DataFrame:
-    """Apply the submission checks and sign rule to a stream via stream-static joins with the
-    distinct user and category keys. Redeliveries are not removed here."""
-    user_keys = users.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_u", F.lit(True))
-    cat_keys = (
-        categories.select("category_id").where(F.col("category_id").isNotNull()).distinct().withColumn("_c", F.lit(True))
-    )
-    joined = stream.join(user_keys, "user_id", "left").join(cat_keys, "category_id", "left")
-    return signed_outcome(joined, F.col("_u").isNotNull(), F.col("_c").isNotNull())

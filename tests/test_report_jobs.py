@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kassabok.plans import balance_jobs, report_jobs
+from kassabok.plans import balance_jobs, ledger_jobs, report_jobs
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -32,6 +32,11 @@ CASES = [
     (report_jobs.duplicate_category_names, report_jobs.DUPLICATE_CATEGORY_NAMES_SQL),
     (report_jobs.recurring_expenses, report_jobs.RECURRING_EXPENSES_SQL),
     (report_jobs.ledger_integrity_audit, report_jobs.LEDGER_INTEGRITY_AUDIT_SQL),
+    (report_jobs.account_statement, report_jobs.ACCOUNT_STATEMENT_SQL),
+    (report_jobs.monthly_balance_history, report_jobs.MONTHLY_BALANCE_HISTORY_SQL),
+    (report_jobs.independent_account_groups, report_jobs.INDEPENDENT_ACCOUNT_GROUPS_SQL),
+    (report_jobs.unusual_expenses, report_jobs.UNUSUAL_EXPENSES_SQL),
+    (ledger_jobs.category_rename_merge, ledger_jobs.CATEGORY_RENAME_MERGE_SQL),
     (balance_jobs.running_balance, balance_jobs.RUNNING_BALANCE_SQL),
     (balance_jobs.negative_balance_warnings, balance_jobs.NEGATIVE_BALANCE_WARNINGS_SQL),
     (balance_jobs.first_negative_transaction, balance_jobs.FIRST_NEGATIVE_TRANSACTION_SQL),
