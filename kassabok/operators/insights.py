@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassabok.functions.dates import as_date, month_index
@@ -101,7 +101,7 @@ def overdraft_risk_next_month(tx: DataFrame, warnings: DataFrame, as_of) -> Data
     )
 
 
-def _tokens(description, amount_sign) -> F.Column:
+def _tokens(description, amount_sign) -> Column:
     """Distinct lower-cased words (runs of letters and digits) of the description, plus a token for the direction of the money."""
     words = F.regexp_extract_all(
         F.lower(F.coalesce(description, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0
@@ -132,14 +132,51 @@ def category_model(tx: DataFrame, categories: DataFrame) -> tuple[DataFrame, Dat
     return token_counts, groups
 
 
+def _score(evidence: Column, n_toks: Column, total_docs: float, vocab: float) -> Column:
+    """Log probability of a name group (docs, tokens) given the summed evidence of n_toks words."""
+    return F.log(F.col("docs") / F.lit(total_docs)) + evidence - n_toks * F.log(F.col("tokens") + F.lit(vocab))
+
+
+def _best_groups(pairs: DataFrame, key: str, token_counts: DataFrame, groups: DataFrame, total_docs: float, vocab: float) -> DataFrame:
+    """The best-scoring group of every key among the pairs (key, group_id, own_name, toks)."""
+    words = pairs.select(key, "group_id", "own_name", F.size("toks").alias("n_toks"), F.explode("toks").alias("token"))
+    evidence = words.join(token_counts, ["token", "group_id"], "left").groupBy(key, "group_id", "own_name", "n_toks").agg(
+        F.sum(F.log(F.coalesce(F.col("n_tg"), F.lit(0)) + 1)).alias("_ll"),
+        F.count("n_tg").alias("matched_tokens"),
+    )
+    scored = evidence.join(groups, "group_id").select(
+        key, "own_name", "group_name", "matched_tokens", _score(F.col("_ll"), F.col("n_toks"), total_docs, vocab).alias("score")
+    )
+    best = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("group_name").asc())
+    return scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r")
+
+
+def _candidate_groups(word_sets: DataFrame, token_counts: DataFrame, groups: DataFrame, total_docs: float, vocab: float) -> DataFrame:
+    """Pairs (toks, group_id) that hold the best of all groups for every word set.
+
+    These are the groups that know one of its words, and the one that scores best without
+    knowing any: that depends only on the direction and on how many words there are."""
+    direction = F.element_at("toks", -1)
+    shapes = word_sets.select(direction.alias("token"), F.size("toks").alias("n_toks")).distinct()
+    both = groups.withColumn("token", F.explode(F.array(F.lit("#dir:in"), F.lit("#dir:out"))))
+    score = _score(F.log(F.coalesce(F.col("n_tg"), F.lit(0)) + 1), F.col("n_toks"), total_docs, vocab)
+    without_words = both.join(token_counts, ["token", "group_id"], "left").join(shapes, "token").groupBy("token", "n_toks").agg(
+        F.min_by("group_id", F.struct(-score, "group_name")).alias("group_id")
+    )
+    usual = word_sets.join(
+        without_words, (direction == F.col("token")) & (F.size("toks") == F.col("n_toks"))
+    ).select("toks", "group_id")
+    words = word_sets.select("toks", F.explode("toks").alias("token")).where(~F.col("token").startswith("#"))
+    return words.join(token_counts, "token").select("toks", "group_id").unionByName(usual).distinct()
+
+
 def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFrame) -> DataFrame:
     """For each distinct submission, the best of the submitting user's own category name
     groups under a naive Bayes score of its description words and direction (expense or
-    income); a submission whose user owns no category is scored against the groups its
-    words were seen with.
+    income); a submission whose user owns no category gets the best of all groups.
 
-    Only (submission word, candidate group) pairs are joined to the word counts, so the work
-    grows with submissions times the user's few groups, not times all groups.
+    Only (submission word, candidate group) pairs are joined to the word counts. Users without
+    categories share one answer per set of words, so repeated descriptions are scored once.
     """
     token_counts, groups = category_model(tx, categories)
     # The model and the tokenized submissions are read several times below: compute each
@@ -147,6 +184,7 @@ def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFr
     token_counts, groups = token_counts.checkpoint(), groups.checkpoint()
     vocab = float(token_counts.select("token").distinct().count())
     total_docs = float(groups.agg(F.sum("docs")).first()[0] or 1)
+    model = (token_counts, groups, total_docs, vocab)
     subs = submissions.dropDuplicates(["seq"]).select(
         "seq", "user_id", "description",
         _tokens(
@@ -157,31 +195,11 @@ def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFr
     own = name_groups(categories).where(F.col("user_id").isNotNull()).groupBy("user_id", "group_id").agg(
         F.min("name").alias("own_name")
     )
-    own_pairs = subs.join(own, "user_id").select("seq", "group_id", "own_name", "toks")
-    orphans = subs.join(own.select("user_id").distinct(), "user_id", "left_anti")
-    fallback_pairs = (
-        orphans.select("seq", "toks", F.explode("toks").alias("token"))
-        .join(token_counts.select("token", "group_id"), "token")
-        .select("seq", "group_id", F.lit(None).cast("string").alias("own_name"), "toks")
-        .dropDuplicates(["seq", "group_id"])
-    )
-    words = own_pairs.unionByName(fallback_pairs).select(
-        "seq", "group_id", "own_name", F.size("toks").alias("n_toks"), F.explode("toks").alias("token")
-    )
-    evidence = words.join(token_counts, ["token", "group_id"], "left").groupBy("seq", "group_id", "own_name", "n_toks").agg(
-        F.sum(F.log(F.coalesce(F.col("n_tg"), F.lit(0)) + 1)).alias("_ll"),
-        F.count("n_tg").alias("matched_tokens"),
-    )
-    scored = evidence.join(groups, "group_id").select(
-        "seq", "own_name", "group_name", "matched_tokens",
-        (
-            F.log(F.col("docs") / F.lit(total_docs)) + F.col("_ll")
-            - F.col("n_toks") * F.log(F.col("tokens") + F.lit(vocab))
-        ).alias("score"),
-    )
-    best = Window.partitionBy("seq").orderBy(F.col("score").desc(), F.col("group_name").asc())
-    top = scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-    return subs.join(top, "seq", "left").select(
+    own_best = _best_groups(subs.join(own, "user_id"), "seq", *model)
+    others = subs.join(own.select("user_id").distinct(), "user_id", "left_anti").select("seq", "toks")
+    candidates = _candidate_groups(others.select("toks").distinct(), *model).withColumn("own_name", F.lit(None).cast("string"))
+    other_best = others.join(_best_groups(candidates, "toks", *model), "toks").drop("toks")
+    return subs.join(own_best.unionByName(other_best), "seq", "left").select(
         "seq", "user_id", "description",
         F.coalesce(F.col("own_name"), F.col("group_name")).alias("suggested_category"),
         F.col("own_name").isNotNull().alias("owned_by_user"),

@@ -21,7 +21,8 @@ from kassabok.operators import balances, cascade, grouping, ingest, quality, syn
 from kassabok.plans.catalog import register_monthly_balance, register_negative_view
 from kassabok.session import work_dir
 from kassabok.sources import Ledger, load_ledger, read_table, table_path, write_table
-from kassabok.sources.tables import batch_path, laid_out
+from kassabok.sources.tables import laid_out
+from kassabok.streaming import recording, sinks
 
 TX_COLUMNS = ["tx_id", "user_id", "category_id", "date", "amount", "description"]
 
@@ -141,23 +142,16 @@ def add_categories(spark: SparkSession, root: str, out_root: str | None = None)
     return outcomes
 
 
-def _append_results(outcomes: DataFrame, out_root: str, warnings_after: int, batch: int | None = None, **kwargs) -> None:
+def _append_results(outcomes: DataFrame, out_root: str, warnings_after: int, **kwargs) -> None:
     """Append accepted rows to transactions, warned rows to warnings and rejected
     submissions (as typed, with their reason) to the quarantine."""
-    mode, part = ("overwrite", "batch") if batch is not None else ("append", None)
-    accepted = outcomes.where("accepted").select(*TX_COLUMNS)
-    warnings = ingest.warnings_from_outcomes(outcomes, warnings_after, **kwargs)
+    write_table(outcomes.where("accepted").select(*TX_COLUMNS), out_root, "budget_transactions", "append")
+    write_table(ingest.warnings_from_outcomes(outcomes, warnings_after, **kwargs), out_root, "balance_warnings", "append")
     rejected = outcomes.where(~F.col("accepted")).select(
         "seq", "user_id", "category_id", F.col("submitted_date").alias("date"),
         F.col("submitted_amount").alias("amount"), "tx_type", "description", "reason",
     )
-    if batch is not None:
-        accepted, warnings, rejected = (d.withColumn("batch", F.lit(batch)) for d in (accepted, warnings, rejected))
-    for df, name in ((accepted, "budget_transactions"), (warnings, "balance_warnings"), (rejected, "tx_quarantine")):
-        writer = laid_out(df, name).write.mode(mode)
-        if part:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
-        writer.parquet(batch_path(out_root, name) if part else table_path(out_root, name))
+    write_table(rejected, out_root, "tx_quarantine", "append")
 
 
 def record_transactions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -189,52 +183,36 @@ def batched_record_transactions(
     spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES, out_root: str | None = None
 ) -> DataFrame:
     """Record submissions in `batches` consecutive seq ranges of near-equal count. Each batch
-    starts from the ids and balances earlier batches left, writes its outcomes, accepted
-    rows, warnings and quarantine into its own batch partition (so a failed batch can simply
-    be run again) before the next batch starts.
+    starts from the ids and balances that the one before it left, and appends its accepted
+    rows and warnings before the next one starts.
 
-    Whether a submission is accepted does not depend on earlier batches, so each batch's
-    first tx id is known up front from the accepted counts per batch; balances and warning
-    ids do depend on earlier batches and are read from what they wrote."""
+    Running the job again in the same out_root first finishes the batches of a run that
+    failed, as they were cut then. Otherwise it records what no batch has recorded yet, so
+    another number of batches never repeats a submission."""
     out_root = out_root or work_dir(spark, "batched_record_transactions")
     lg = load_ledger(spark, root)
-    checked = ingest.check_submissions(read_table(spark, root, "tx_submissions"), lg.users, lg.categories)
-    total = checked.count()
-    numbered = global_rank(checked, "seq", "_n", total_rows=total)
-    cut = numbered.withColumn(
-        "batch", (F.floor((F.col("_n") - 1) * F.lit(batches) / F.lit(max(total, 1))) + 1).cast("int")
-    ).drop("_n")
-    checked = _save(cut, out_root, "checked_submissions", partition_by="batch")
-    accepted_per_batch = {
-        r["batch"]: int(r["n"] or 0)
-        for r in checked.groupBy("batch").agg(F.sum(F.col("accepted").cast("int")).alias("n")).collect()
-    }
-    stored = _save(ingest.stored_totals(lg.transactions), out_root, "opening_balances")
-    rows_bound = total + 2 * stored.count() + 1
-    tx_base = largest_id(lg.transactions, "tx_id")
-    warn_base = largest_id(lg.warnings, "warning_id")
-    outcomes_path = table_path(out_root, "batch_outcomes")
-    for b in range(1, batches + 1):
-        start_after = tx_base + sum(n for c, n in accepted_per_batch.items() if c < b)
-        if b == 1:
-            openings, warnings_after = stored, warn_base
-        else:
-            earlier = spark.read.parquet(outcomes_path).where(F.col("batch") < b)
-            flows = earlier.where("accepted").groupBy("user_id").agg(F.sum("amount").alias("balance"))
-            openings = stored.unionByName(flows)
-            written = spark.read.schema("warning_id long, batch int").parquet(batch_path(out_root, "balance_warnings"))
-            written = written.where(F.col("batch") < b)
-            warnings_after = max(warn_base, largest_id(written, "warning_id"))
-        rows = checked.where(F.col("batch") == b).drop("batch")
-        result = ingest.post_submissions(rows, openings, start_after, total_rows=rows_bound).withColumn("batch", F.lit(b))
-        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-            outcomes_path
-        )
-        done = spark.read.parquet(outcomes_path).where(F.col("batch") == b).drop("batch")
-        _append_results(done, out_root, warnings_after, batch=b, total_rows=rows_bound)
-    return spark.read.parquet(outcomes_path).select(
-        "seq", "batch", "tx_id", "accepted", "reason", "balance", "warned"
-    )
+    recording.start(lg, out_root)
+    first = recording.next_batch(spark, out_root)
+    cut = sinks.read_if_exists(spark, table_path(out_root, "submission_batches"))
+    last = -1 if cut is None else cut.agg(F.max("batch")).first()[0]
+    if last is None or last < first:
+        checked = ingest.check_submissions(read_table(spark, root, "tx_submissions"), lg.users, lg.categories)
+        if first:
+            checked = checked.join(sinks.earlier_batches(spark, out_root, "stream_outcomes", first).select("seq"), "seq", "left_anti")
+        checked = _save(checked, out_root, "checked_submissions")
+        total = checked.count()
+        parts = min(batches, total)
+        last = first + parts - 1
+        number = F.lit(first) + F.floor((F.col("_n") - 1) * F.lit(parts) / F.lit(max(total, 1)))
+        numbered = global_rank(checked, "seq", "_n", total_rows=total).withColumn("batch", number.cast("int")).drop("_n")
+        if total:
+            cut = _save(numbered, out_root, "submission_batches", partition_by="batch")
+    for batch in range(first, last + 1):
+        recording.record_batch(cut.where(F.col("batch") == batch).drop("batch"), batch, out_root)
+    outcomes = sinks.earlier_batches(spark, out_root, "stream_outcomes", last + 1)
+    if outcomes is None:
+        outcomes = spark.createDataFrame([], "seq long, tx_id long, accepted boolean, reason string, balance decimal(16,2), warned boolean, _batch long")
+    return outcomes.select("seq", (F.col(sinks.BATCH) + 1).cast("int").alias("batch"), "tx_id", "accepted", "reason", "balance", "warned")
 
 
 def generate_test_data(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +126,36 @@ def test_risk_scores_rank_next_month_overdrafts_on_held_out_data(ledger):
     scored = risk.join(nov, "user_id").groupBy("went_negative").agg(F.avg("risk_score").alias("r")).collect()
     by = {r.went_negative: r.r for r in scored}
     assert by[True] > by[False]
+
+
+def test_users_without_categories_get_the_best_of_all_names(spark):
+    """Compared with scoring every name; the small ledger is made up for the test."""
+    draw = random.Random(5)
+    names = ["Home", "Travel", "Food", "Salary", "Gifts"]
+    words = ["rent", "bus", "food", "gift", "a", "pay"]
+    text = lambda known, most: " ".join(draw.choices(known, k=draw.randint(0, most)))
+    tx = [(draw.randint(1, 5), draw.choice([-5, 5]), text(words, 3)) for _ in range(60)]
+    subs = [(seq, 9, draw.choice(["expense", "income"]), text([*words, "new"], 4)) for seq in range(40)]
+
+    tokens = lambda description, out: {*description.split(), "#out" if out else "#in"}
+    counts, docs = {name: Counter() for name in names}, Counter()
+    for category, amount, description in tx:
+        counts[names[category - 1]].update(tokens(description, amount < 0))
+        docs[names[category - 1]] += 1
+    vocab = len(set().union(*counts.values()))
+
+    def score(name, toks):
+        likely = sum(math.log(counts[name][t] + 1) for t in toks)
+        return math.log(docs[name] / len(tx)) + likely - len(toks) * math.log(counts[name].total() + vocab)
+
+    got = insights.suggest_categories(
+        spark.createDataFrame(tx, "category_id long, amount long, description string"),
+        spark.createDataFrame([(i, 1, name) for i, name in enumerate(names, 1)], "category_id long, user_id long, name string"),
+        spark.createDataFrame(subs, "seq long, user_id long, tx_type string, description string"),
+    ).collect()
+    assert len(got) == len(subs)
+    for row in got:
+        toks = tokens(subs[row.seq][3], subs[row.seq][2] == "expense")
+        best = max(score(name, toks) for name in names)
+        assert abs(row.score - best) < 1e-4 and abs(score(row.suggested_category, toks) - best) < 1e-9
+        assert not row.owned_by_user

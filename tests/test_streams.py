@@ -99,4 +99,4 @@ def test_rejected_reasons_cover_the_checks(spark, small_root):
     lg = load_ledger(spark, small_root)
     checked = ingest.check_submissions(read_table(spark, small_root, "tx_submissions"), lg.users, lg.categories)
     reasons = {r.reason for r in checked.select("reason").distinct().collect()}
-    assert reasons <= set(ingest.TX_REASONS) | {None}
+    assert reasons <= set(ingest.TX_REASONS.values()) | {None}
