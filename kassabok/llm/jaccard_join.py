@@ -19,6 +19,7 @@ two sets differ in at least as many shingles as bits.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,7 +84,8 @@ def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> n
     if counted.isEmpty():
         return np.zeros(1 << bits, np.uint32)
     parts = counted.rdd.map(lambda row: np.frombuffer(row.counts, np.uint16).astype(np.uint32))
-    return parts.treeReduce(np.add)
+    # Each level adds four arrays to one, so that a few reach the driver from any number of tasks.
+    return parts.treeReduce(np.add, depth=max(2, math.ceil(math.log(parts.getNumPartitions(), 4))))
 
 
 def _matches(counts: np.ndarray, base: int, needed: int) -> int:
