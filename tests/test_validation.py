@@ -7,8 +7,8 @@ import datetime as dt
 from decimal import Decimal
 
 from kassabok.operators import reports, validation
-from kassabok.operators.ingest import normalize_sign
-from kassabok.sources import TRANSACTIONS, USERS
+from kassabok.operators.ingest import add_categories, check_submissions, normalize_sign
+from kassabok.sources import TRANSACTIONS, USERS, load_ledger, read_table
 
 
 def _violations(df, key):
@@ -40,6 +40,42 @@ def test_references_and_types(spark):
     assert list(rows[3].violations) == [] and rows[3].amount == Decimal("0.00")
 
 
+def test_repeated_parent_keys_repeat_no_submission(spark):
+    submissions = spark.createDataFrame(
+        [(1, 1, 5, "2025-02-03", 2.5, "expense", "x"), (2, 8, 5, "2025-02-03", 2.5, "income", "y")],
+        "seq long, user_id long, category_id long, date string, amount double, tx_type string, description string",
+    )
+    users = spark.createDataFrame([(1, "A", None), (1, "B", None)], USERS)
+    categories = spark.createDataFrame([(5, 1, "c"), (5, 1, "d")], "category_id long, user_id long, name string")
+    rows = {r.seq: r for r in check_submissions(submissions, users, categories).collect()}
+    assert len(rows) == 2 and rows[1].amount == Decimal("-2.50") and rows[1].reason is None and rows[2].reason == "bad_user"
+    requests = spark.createDataFrame([(1, 1, "Food"), (2, 7, "Food")], "seq long, user_id long, name string")
+    assert [(r.seq, r.reason) for r in add_categories(requests, users, 5).orderBy("seq").collect()] == [(1, None), (2, "unknown_user")]
+
+
+def test_a_busy_account_is_split_in_the_checks(spark, mid_root):
+    """With thresholds lowered to the size of the test table, both key joins are split."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        ledger = load_ledger(spark, mid_root)
+        submissions = read_table(spark, mid_root, "tx_submissions").repartition(8)
+        checked = check_submissions(submissions, ledger.users, ledger.categories)
+        checked.collect()
+        assert "skew=true" in checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_normalize_sign(spark):
     batch = spark.createDataFrame(
         [("EXPENSE", 5.0), ("expense", -5.0), ("income", -5.0), ("expnse", 5.0), (" expense", 5.0)],
