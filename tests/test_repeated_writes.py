@@ -30,6 +30,15 @@ def test_batches_are_added_in_place(spark, ledger):
     assert stored.count() == before + accepted == stored.select("tx_id").distinct().count()
 
 
+def test_batches_run_again_repeat_nothing(spark, small_root, tmp_path):
+    out = str(tmp_path / "batches")
+    first = ledger_jobs.batched_record_transactions(spark, small_root, batches=4, out_root=out).collect()
+    again = ledger_jobs.batched_record_transactions(spark, small_root, batches=2, out_root=out).collect()
+    assert sorted(again) == sorted(first) and len({row.seq for row in again}) == len(again)
+    added = read_table(spark, out, "budget_transactions")
+    assert added.count() == sum(row.accepted for row in again) == added.select("tx_id").distinct().count()
+
+
 def test_stream_adds_in_place(spark, ledger):
     before = read_table(spark, ledger, "budget_transactions").count()
     accepted = stream_jobs.stream_record_transactions(spark, ledger, out_root=ledger).where("accepted").count()
