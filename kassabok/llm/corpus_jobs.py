@@ -118,10 +118,16 @@ URL_RULES = [
 ]
 
 
+def _document_number() -> F.Column:
+    """The document that a page holds: the number that its URL's path ends in, before an
+    extension or a slash; null without one."""
+    return F.expr(r"try_cast(regexp_extract(path, r'/([0-9]+)(\.[^/.]*)?/?$', 1) AS BIGINT)")
+
+
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL: listed rules first, then rules mined from the
     labels of the documents made from the pages."""
     pages, labels = read(spark, root, "pages"), read(spark, root, "labels")
     bad = F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False))
-    labelled = url_rules.split_url(pages).join(labels, F.col("page_id") == F.col("doc_id")).select("host", "path", bad.alias("bad"))
+    labelled = url_rules.split_url(pages).join(labels, _document_number() == F.col("doc_id")).select("host", "path", bad.alias("bad"))
     return url_rules.judge(pages, URL_RULES, url_rules.mine_rules(labelled))
