@@ -5,53 +5,75 @@ source (counted from 0) is released at slot floor(i / w) and due before slot cei
 Filling every slot with the released block that is due first keeps each source within less
 than one block of its target share at every slot.
 
-Weights are rounded to whole slots of a cycle, after which every source is exactly on target
-again. So one short cycle is scheduled, and the slot of any block follows from it by
-arithmetic: no task ever walks through the whole schedule.
+The schedule follows the exact weights from its first slot to its last, so rounding errors
+never add up. It is made on Spark's driver in one pass over the blocks, not the documents, which
+takes a few microseconds a block; documents then look up the slot of their block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from functools import reduce
+from heapq import heapify, heappop, heappush
+from itertools import islice
+from math import lcm
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassabok.llm.staging import staged
 
-# Slots of one cycle: weights are rounded to thousandths.
-CYCLE = 1000
 # Characters of one block.
 BLOCK_CHARS = 1 << 16
 # Documents of one source that one task numbers.
 RUN_DOCS = 1 << 15
+# Blocks that are scheduled before they are written.
+PART_BLOCKS = 1 << 20
+# Rows up to which a table may be broadcast.
+BROADCAST_ROWS = 100_000
 
 
-def quotas(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Slots of each source in a cycle: in proportion to its weight, but at least one."""
-    if not all(w > 0 for w in weights.values()) or len(weights) > cycle:
-        raise ValueError(f"weights must be positive, and at most {cycle} sources can be mixed")
-    total, running, given, out = sum(weights.values()), 0.0, 0, {}
-    for source, weight in weights.items():
-        running += weight
-        upto = round(running / total * cycle)
-        out[source] = upto - given
-        given = upto
-    for source in [s for s, slots in out.items() if not slots]:
-        out[max(out, key=out.get)] -= 1
-        out[source] = 1
-    return out
-
-
-def cycle_schedule(quota: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, turn, slot) of every block of one cycle, earliest deadline first."""
-    cycle, done, out = sum(quota.values()), dict.fromkeys(quota, 0), []
-    for slot in range(cycle):
-        released = (s for s, q in quota.items() if done[s] * cycle // q <= slot and done[s] < q)
-        source = min(released, key=lambda s: -(-(done[s] + 1) * cycle // quota[s]))
-        out.append((source, done[source], slot))
+def block_slots(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """(source, block, slot) of every block in slot order, earliest deadline first.
+
+    Sources are numbered as in `weights` and have as many blocks as `blocks` says.
+    """
+    if not all(w > 0 for w in weights):
+        raise ValueError("weights must be positive")
+    # Whole numbers in exactly the proportions of the weights.
+    exact = [Fraction(w) for w in weights]
+    scale = lcm(*(w.denominator for w in exact))
+    share = [w.numerator * (scale // w.denominator) for w in exact]
+    total, done, slot = sum(share), [0] * len(share), 0
+    due = lambda s: -(-(done[s] + 1) * total // share[s])
+    released, waiting = [(due(s), s) for s, n in enumerate(blocks) if n], []
+    heapify(released)
+    while released or waiting:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            source = heappop(waiting)[1]
+            heappush(released, (due(source), source))
+        source = heappop(released)[1]
+        yield source, done[source], slot
         done[source] += 1
-    return out
+        slot += 1
+        if done[source] < blocks[source]:
+            heappush(waiting, (done[source] * total // share[source], source))
+
+
+def _slot_table(spark: SparkSession, sources: Sequence[str | None], weights: Sequence[float], blocks: Sequence[int]) -> DataFrame:
+    """The schedule as a table (mixed, number, slot), written in parts of bounded size."""
+    names, slots, parts = pa.array(sources, pa.string()), block_slots(weights, blocks), []
+    while len(part := np.fromiter(islice(slots, PART_BLOCKS), "i8,i8,i8")) or not parts:
+        source, number, slot = (pa.array(part[field].copy()) for field in part.dtype.names)
+        table = pa.table({"mixed": names.take(source), "number": number, "slot": slot})
+        parts.append(staged(spark.createDataFrame(table), "source-slots"))
+    table = reduce(DataFrame.unionByName, parts)
+    return F.broadcast(table) if sum(blocks) <= BROADCAST_ROWS else table
 
 
 def flattened_weights(sizes: Mapping[str | None, int], exponent: float = 0.5) -> dict[str | None, float]:
@@ -64,7 +86,6 @@ def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     *,
-    cycle: int = CYCLE,
     block_chars: int = BLOCK_CHARS,
     run_docs: int = RUN_DOCS,
 ) -> DataFrame:
@@ -76,33 +97,28 @@ def mix_sources(
     place; ordering by (slot, place, doc_id) gives the mix. No document is dropped or
     repeated: when a source runs out, its later slots stay empty and the others keep their
     proportions. Null is a source like any other; a null or empty text has size 0; a source
-    without a weight, or more sources than slots in a cycle, is an error.
+    without a weight is an error.
     """
     spark = docs.sparkSession
     sized = staged(
         docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars")), "document-sizes"
     )
     stats = sized.groupBy("source").agg(F.sum("chars").alias("chars"), F.ceil(F.count("*") / run_docs).alias("runs"))
-    found = stats.limit(cycle + 1).collect()
+    found = stats.collect()
     found.sort(key=lambda row: (row.source is not None, row.source or ""))
     weights = flattened_weights({row.source: row.chars for row in found}) if weights is None else weights
     if missing := [row.source for row in found if row.source not in weights]:
         raise ValueError(f"no target weight for sources {missing}")
-    quota = quotas(weights, cycle)
-    runs = {row.source: row.runs for row in found}
-    # One row per slot of the cycle; its size is fixed, so it may be broadcast.
-    table = F.broadcast(spark.createDataFrame(
-        cycle_schedule(quota), "mixed string, turn int, slot int"
-    ))
-    per_source = F.broadcast(spark.createDataFrame(
-        [(source, quota[source], runs.get(source, 1)) for source in quota], "mixed string, quota int, runs long"
-    ))
+    slots = _slot_table(
+        spark, [row.source for row in found], [weights[row.source] for row in found], [row.chars // block_chars + 1 for row in found]
+    )
+    per_source = F.broadcast(spark.createDataFrame([(row.source, row.runs) for row in found], "mixed string, runs long"))
 
     # Documents follow each other in hash order. A large source is numbered in several runs,
     # each in a task of its own, and each run starts where the ones before it end.
     order = F.xxhash64("doc_id")
     placed = sized.join(per_source, sized["source"].eqNullSafe(per_source["mixed"])).select(
-        "doc_id", "source", "chars", "quota", order.alias("order"),
+        "doc_id", "source", "chars", order.alias("order"),
         F.floor((order / F.lit(2.0**64) + 0.5) * F.col("runs")).alias("run"),
     )
     totals = placed.groupBy(F.col("source").alias("of"), F.col("run").alias("part")).agg(F.sum("chars").alias("sum"))
@@ -117,10 +133,8 @@ def mix_sources(
     blocks = (
         placed.withColumn("within", within)
         .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("run") == F.col("part")))
-        .select("doc_id", "source", "quota", F.floor(at / block_chars).alias("block"), (at % block_chars).alias("place"))
+        .select("doc_id", "source", F.floor(at / block_chars).alias("block"), (at % block_chars).alias("place"))
     )
-    return blocks.join(
-        table, F.col("source").eqNullSafe(F.col("mixed")) & (F.col("block") % F.col("quota") == F.col("turn"))
-    ).select(
-        "doc_id", "source", "block", (F.floor(F.col("block") / F.col("quota")) * cycle + F.col("slot")).alias("slot"), "place"
+    return blocks.join(slots, F.col("source").eqNullSafe(F.col("mixed")) & (F.col("block") == F.col("number"))).select(
+        "doc_id", "source", "block", "slot", "place"
     )

@@ -1,26 +1,34 @@
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
-from kassabok.llm.source_mix import cycle_schedule, mix_sources, quotas
+from kassabok.llm.source_mix import block_slots, mix_sources
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 0.5, None: 0.3, "c": 0.2}, {str(i): i + 1 for i in range(40)}, {"a": 1000, "b": 1, "c": 1}])
-def test_every_prefix_is_within_one_block_of_its_target(weights):
-    quota = quotas(weights, 300)
-    assert sum(quota.values()) == 300
-    seen = Counter()
-    for source, turn, slot in cycle_schedule(quota):
-        assert turn == seen[source]
+@pytest.mark.parametrize("weights", [
+    {"a": 1}, {"a": 0.5, None: 0.3, "c": 0.2}, {str(i): i + 1 for i in range(40)}, {"a": 1000, "b": 1, "c": 1},
+    {str(i): (i + 1) ** 0.5 for i in range(20)},
+])
+def test_every_prefix_is_within_one_block_of_its_exact_target(weights):
+    shares = [Fraction(w) / sum(map(Fraction, weights.values())) for w in weights.values()]
+    seen, slots = [0] * len(shares), 6000
+    for at, (source, block, slot) in zip(range(slots), block_slots(list(weights.values()), [slots] * len(shares))):
+        assert (block, slot) == (seen[source], at)
         seen[source] += 1
-        assert all(abs(seen[s] - (slot + 1) * q / 300) < 1 for s, q in quota.items())
+        assert all(abs(n - (slot + 1) * share) < 1 for n, share in zip(seen, shares))
+
+
+def test_others_keep_their_slots_when_a_source_runs_out():
+    slots = [slot for source, _, slot in block_slots([1, 1], [3, 50]) if source == 1]
+    assert all(abs(i + 1 - (slot + 1) / 2) < 1 for i, slot in enumerate(slots)) and len(slots) == 50
 
 
 def test_places_every_document_once_and_on_target(spark):
     sources = ["hot"] * 900 + ["warm"] * 450 + [None] * 150
     rows = [(i * 3, "x" * 10, s, "extra", 1) for i, s in enumerate(sources)] + [(-1, None, "hot", "extra", 1), (-2, "", None, "extra", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot string, quota int").repartition(6)
-    mixed = mix_sources(docs, {"hot": 6, "warm": 3, None: 1}, cycle=10, block_chars=50, run_docs=100).collect()
+    mixed = mix_sources(docs, {"hot": 6, "warm": 3, None: 1}, block_chars=50, run_docs=100).collect()
     assert sorted(r.doc_id for r in mixed) == sorted(r[0] for r in rows)
     full = [r for r in mixed if r.doc_id >= 0]
     assert set(Counter((r.source, r.block) for r in full).values()) == {5}
