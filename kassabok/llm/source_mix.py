@@ -103,23 +103,22 @@ def mix_sources(
     sized = staged(
         docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars")), "document-sizes"
     )
-    stats = sized.groupBy("source").agg(F.sum("chars").alias("chars"), F.ceil(F.count("*") / run_docs).alias("runs"))
-    found = stats.collect()
-    found.sort(key=lambda row: (row.source is not None, row.source or ""))
-    weights = flattened_weights({row.source: row.chars for row in found}) if weights is None else weights
-    if missing := [row.source for row in found if row.source not in weights]:
-        raise ValueError(f"no target weight for sources {missing}")
-    slots = _slot_table(
-        spark, [row.source for row in found], [weights[row.source] for row in found], [row.chars // block_chars + 1 for row in found]
+    # Columns of an Arrow table, because there may be a source for every web host.
+    found = sized.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("docs")).toArrow().sort_by(
+        [("source", "ascending")]
     )
-    per_source = F.broadcast(spark.createDataFrame([(row.source, row.runs) for row in found], "mixed string, runs long"))
+    sizes = dict(zip(found["source"].to_pylist(), found["chars"].to_pylist(), strict=True))
+    weights = flattened_weights(sizes) if weights is None else weights
+    if missing := [source for source in sizes if source not in weights]:
+        raise ValueError(f"no target weight for sources {missing}")
+    slots = _slot_table(spark, list(sizes), [weights[source] for source in sizes], [chars // block_chars + 1 for chars in sizes.values()])
+    runs = sum(found["docs"].to_pylist()) // run_docs + 1
 
-    # Documents follow each other in hash order. A large source is numbered in several runs,
-    # each in a task of its own, and each run starts where the ones before it end.
+    # Documents follow each other in hash order. Every source is numbered in several runs, so
+    # that a large one is spread over tasks, and each run starts where the ones before it end.
     order = F.xxhash64("doc_id")
-    placed = sized.join(per_source, sized["source"].eqNullSafe(per_source["mixed"])).select(
-        "doc_id", "source", "chars", order.alias("order"),
-        F.floor((order / F.lit(2.0**64) + 0.5) * F.col("runs")).alias("run"),
+    placed = sized.select(
+        "doc_id", "source", "chars", order.alias("order"), F.floor((order / F.lit(2.0**64) + 0.5) * runs).alias("run")
     )
     totals = placed.groupBy(F.col("source").alias("of"), F.col("run").alias("part")).agg(F.sum("chars").alias("sum"))
     starts = totals.select(

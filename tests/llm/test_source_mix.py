@@ -37,6 +37,14 @@ def test_places_every_document_once_and_on_target(spark):
         assert all(abs(blocks[s] - cut * w) < 1 for s, w in {"hot": 0.6, "warm": 0.3, None: 0.1}.items())
 
 
+def test_every_web_host_can_be_a_source(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'text' AS text", "concat('host', id % 3000) AS source")
+    mixed = mix_sources(docs, block_chars=4).collect()
+    assert len(mixed) == 6000
+    # Equal hosts take turns: all first blocks come before any second one.
+    assert {r.block for r in mixed if r.slot < 3000} == {0} and len({r.slot for r in mixed}) == 6000
+
+
 def test_odd_inputs(spark):
     docs = spark.createDataFrame([(1, "a", "s")], "doc_id long, text string, source string")
     assert mix_sources(docs.where("doc_id < 0")).count() == 0
