@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import regex
@@ -79,13 +79,15 @@ def _vocabulary(path: str | None) -> dict[bytes, int]:
     return read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
-def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Token ids of every whole text: columns doc_id, ids. A null text counts as empty.
+def encode(docs: DataFrame, vocabulary: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Token ids of every whole text: columns doc_id, those named in keep, ids. Rows stay in
+    their order. A null text counts as empty.
 
     `vocabulary` is the path of a rank file on the driver; by default the 50k byte-level
     table in the folder TOKENIZER_DIR names.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(_vocabulary(vocabulary))
+    kinds = dict(docs.dtypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = ByteBpe(ranks.value)
@@ -93,9 +95,11 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 ids = [coder.encode(text or "") for text in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                kept = [part.column(name) for name in ("doc_id", *keep)]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.list_(pa.int32()))], ["doc_id", *keep, "ids"])
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, ids array<int>")
+    columns = ["doc_id long", *(f"{name} {kinds[name]}" for name in keep), "ids array<int>"]
+    return map_batches(docs.select("doc_id", *keep, "text"), run, ", ".join(columns))
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
