@@ -1,21 +1,25 @@
 """Conversations from messages that quote each other.
 
 Replies often repeat what they answer, each line marked with one '>' per reply level. The
-lines of every message are parsed into its own text and the passages that it quotes. A quoted
-line is found again by the hash of its normalised text in the message that first wrote it, and
-the message that wrote most of the outermost quote is the one replied to. Following these links
-to their start gives conversations, in which each message keeps only its own text.
+lines of every message are parsed into its own text and the passages that it quotes. The message
+replied to is the latest earlier one whose own text, with as many of its quotes as possible, is
+what the reply quotes. Where only a part is quoted, single lines tell which text it comes from.
+Following these links to their start gives conversations, in which each message keeps only its
+own text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassabok.functions.prefix import running_totals
 from kassabok.llm.staging import staged
 
 MARKS = r"^[ \t]*(>[> \t]*)"
 MAX_DEPTH_DOUBLINGS = 40
+# Messages with equal passages that one task lines up.
+BLOCK_MESSAGES = 1 << 16
 
 
 def _normalised(line: Column) -> Column:
@@ -32,8 +36,19 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
     ).select("message_id", "line", "level", F.xxhash64("plain").alias("hash"), "text")
 
 
-def reply_links(lines: DataFrame) -> DataFrame:
-    """message_id and reply_to: the earlier message that wrote most lines of the outermost quote.
+def _passages(lines: DataFrame) -> DataFrame:
+    """message_id, level, wrote and quoted: hashes of what a message says down to this level, as
+    it stands there and as the message that it replies to would have written it."""
+    text = F.xxhash64(F.transform(F.array_sort(F.collect_list(F.struct("line", "hash"))), lambda x: x["hash"]))
+    down = Window.partitionBy("message_id").orderBy("level").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return lines.groupBy("message_id", "level").agg(text.alias("said")).select(
+        "message_id", "level", F.bit_xor(F.xxhash64("level", "said")).over(down).alias("wrote"),
+        F.bit_xor(F.when(F.col("level") > 0, F.xxhash64(F.col("level") - 1, "said"))).over(down).alias("quoted"),
+    )
+
+
+def _line_authors(lines: DataFrame) -> DataFrame:
+    """message_id and author: the first message that wrote most lines of the outermost quote.
 
     A line belongs to the first message that wrote it, so a line that everyone writes has one
     author and costs one row. Ties go to the latest message.
@@ -41,7 +56,28 @@ def reply_links(lines: DataFrame) -> DataFrame:
     author = lines.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("author"))
     found = lines.where("level = 1").join(author, "hash").where("author < message_id")
     votes = found.groupBy("message_id", "author").agg(F.count("*").alias("n"))
-    return votes.groupBy("message_id").agg(F.expr("max_by(author, struct(n, author))").alias("reply_to"))
+    return votes.groupBy("message_id").agg(F.expr("max_by(author, struct(n, author))").alias("author"))
+
+
+def reply_links(lines: DataFrame, *, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
+    """message_id and reply_to: the latest earlier message that wrote what this one quotes.
+
+    The more levels of the quote agree, the better, so equal texts are told apart by what they
+    answer. If no message wrote the whole outermost quote, it is the latest copy of the one that
+    wrote most of its lines.
+    """
+    passages = staged(_passages(lines), "passages")
+    whole = passages.groupBy("message_id").agg(F.xxhash64(F.lit("whole"), F.max_by("wrote", "level")).alias("passage"))
+    by_lines = _line_authors(lines).join(whole.withColumnRenamed("message_id", "author"), "author")
+    wrote = passages.select("message_id", F.col("wrote").alias("passage")).unionByName(whole)
+    quoted = passages.where("level > 0").select("message_id", F.col("quoted").alias("passage"), "level").unionByName(
+        by_lines.select("message_id", "passage", F.lit(0).alias("level"))
+    )
+    # Writers and quoters of a passage in one line: each quoter takes the last writer before it.
+    both = staged(wrote.withColumn("level", F.lit(None).cast("int")).unionByName(quoted), "passages-in-line")
+    writer = F.when(F.col("level").isNull(), F.col("message_id"))
+    found = running_totals(both, ["passage"], "message_id", maxes={"writer": writer}, inclusive=False, block_rows=block_messages)
+    return found.where("level IS NOT NULL AND writer IS NOT NULL").groupBy("message_id").agg(F.max_by("writer", "level").alias("reply_to"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

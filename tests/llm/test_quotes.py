@@ -1,6 +1,6 @@
 """The messages are made up for these tests."""
 
-from kassabok.llm.quotes import conversations
+from kassabok.llm.quotes import conversations, quoted_lines, reply_links
 
 MESSAGES = [
     (1, "user", "Where is the key?\n\nIt was here."),
@@ -32,3 +32,16 @@ def test_long_chain_and_no_messages(spark):
     table = spark.createDataFrame(rows, "message_id long, role string, text string")
     assert {(r.message_id, r.conversation_id, r.depth) for r in conversations(table).collect()} == {(i, 0, i) for i in range(70)}
     assert conversations(table.where("message_id < 0")).count() == 0
+
+
+def test_replies_in_repeated_conversations_stay_in_their_copy(spark):
+    talk = [
+        "Is it open?\nI'm outside.", "> Is it open?\n> I'm outside.\nYes", "> > Is it open?\n> > I'm outside.\n> Yes\nThanks", "> I'm outside.\nWait there",
+        "Is it far?", "> Is it far?\nYes", "> > Is it open?\n> > I'm outside.\n> Yes\nGood",
+    ]
+    parents = [None, 0, 1, 0, None, 4, 1]
+    rows = [(copy * 10 + i, "user", text) for copy in range(30) for i, text in enumerate(talk)]
+    lines = quoted_lines(spark.createDataFrame(rows, "message_id long, role string, text string").repartition(3))
+    expected = {copy * 10 + i: copy * 10 + p for copy in range(30) for i, p in enumerate(parents) if p is not None}
+    for block in (1 << 16, 16):
+        assert {r.message_id: r.reply_to for r in reply_links(lines, block_messages=block).collect()} == expected
