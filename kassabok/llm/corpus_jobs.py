@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kassabok.llm import (
     byte_bpe,
+    circulant_minhash,
     exact_dedup,
     importance,
     jaccard_join,
@@ -48,6 +49,12 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return jaccard_join.near_duplicates(read(spark, root, "documents"), words=4, percent=85)
 
 
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their 5-word shingles, and which
+    document of each group stays."""
+    return circulant_minhash.near_duplicates(read(spark, root, "documents"), words=5, percent=85)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones.
 
