@@ -8,8 +8,9 @@ bands are candidates. At a similarity of 0.85, a pair is missed once in some fou
 
 Documents with the same shingle set are one node. In a large bucket not all pairs are compared:
 first each node is compared with the member that shares most buckets with others, as the original
-of a family of copies does. Then only nodes that are still in different components meet, if one
-bit of each coordinate differs rarely enough. Every link is confirmed on the full sets.
+of a family of copies does. Then only nodes that are still in different components meet, if their
+parity bits allow it: bit i tells whether a set has an odd number of shingles with hash i, so two
+sets differ in at least as many shingles as bits. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassabok.functions.components import connected_components
@@ -30,10 +31,8 @@ from kassabok.llm.staging import map_batches, staged
 BANDS = 48
 BAND_ROWS = 8
 COORDINATES = BANDS * BAND_ROWS
-# A pair at the threshold differs in more than this many standard deviations above its expected
-# number of bits once in a hundred million cases.
-DEVIATIONS = 6
-_BITS = [f"bits{i}" for i in range(COORDINATES // 64)]
+PARITY_BITS = 512
+_PARITY = [f"parity{i}" for i in range(PARITY_BITS // 64)]
 _BATCH_DOCS = 256
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
@@ -63,37 +62,41 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return lowest
 
 
-def _bands(lowest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket names (one row of BANDS per set) and one bit per coordinate (rows of longs)."""
+def _buckets(lowest: np.ndarray) -> np.ndarray:
+    """Names of the BANDS buckets that each set falls into, one row per set."""
     rows = lowest.astype(np.uint64).reshape(BANDS, BAND_ROWS, -1)
     names = mix((rows * _ODD[:, None]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None])
-    bits = (mix(lowest.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
-    return names.T.view(np.int64), np.packbits(np.ascontiguousarray(bits.T), axis=1).view(np.int64)
+    return names.T.view(np.int64)
+
+
+def _parity(sets: list[np.ndarray]) -> np.ndarray:
+    odd = [np.bincount((s & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1 for s in sets]
+    return np.packbits(np.array(odd, np.uint8), axis=1).view(np.int64)
 
 
 def _marks(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, node (hash of the set, null if empty), size, bucket names and bits."""
-    names = ["doc_id", "node", "size", "buckets", *_BITS]
+    """doc_id, node (hash of the set, null if empty), size, bucket names and parity bits."""
+    names = ["doc_id", "node", "size", "buckets", *_PARITY]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, sets in _sets(batch, words):
                 filled = np.array([len(s) > 0 for s in sets])
-                buckets, bits = np.zeros((len(sets), BANDS), np.int64), np.zeros((len(sets), len(_BITS)), np.int64)
+                buckets = np.zeros((0, BANDS), np.int64)
                 if filled.any():
-                    buckets[filled], bits[filled] = _bands(signatures([s for s in sets if len(s)]))
+                    buckets = _buckets(signatures([s for s in sets if len(s)]))
                 nodes = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None for s in sets]
                 upto = np.concatenate(([0], np.cumsum(filled * BANDS)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(start, len(sets)), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(buckets[filled].ravel())),
-                        *(pa.array(np.ascontiguousarray(b)) for b in bits.T),
+                        pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(buckets.ravel())),
+                        *(pa.array(np.ascontiguousarray(p)) for p in _parity(sets).T),
                     ],
                     names,
                 )
 
-    schema = "doc_id long, node long, size long, buckets array<long>, " + ", ".join(f"{b} long" for b in _BITS)
+    schema = "doc_id long, node long, size long, buckets array<long>, " + ", ".join(f"{p} long" for p in _PARITY)
     return staged(map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, schema), "signatures")
 
 
@@ -122,12 +125,12 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int,
     return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
-def _alike(percent: int):
-    """Whether the sizes and bits of two nodes (the second's columns end in _b) allow a link."""
-    differ = (1 - percent / 100) / 2
-    most = int(COORDINATES * differ + DEVIATIONS * (COORDINATES * differ * (1 - differ)) ** 0.5)
-    bits = " + ".join(f"bit_count({b} ^ {b}_b)" for b in _BITS)
-    return F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) AND {bits} <= {most}")
+def _alike(percent: int) -> Column:
+    """Whether the sizes and parity bits of two nodes (the second's columns end in _b) allow a link."""
+    differ = " + ".join(f"bit_count({p} ^ {p}_b)" for p in _PARITY)
+    return F.expr(
+        f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) AND ({differ}) * {100 + percent} <= (size + size_b) * {100 - percent}"
+    )
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -144,7 +147,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
     filled = marks.where("node is not null and doc_id is not null")
     # One document stands for all that have the same set.
     nodes = staged(filled.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-    traits = ["size", *_BITS]
+    traits = ["size", *_PARITY]
     first = marks.select("doc_id", "buckets", *traits).join(nodes, "doc_id")
 
     entries = first.select("node", F.explode("buckets").alias("bucket"))
