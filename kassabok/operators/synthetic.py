@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kassabok.functions.dates import as_date
 from kassabok.functions.prefix import global_rank, running_totals
+from kassabok.operators.reports import user_category_ids
 
 # Names of the five starter categories added to every user: food, rent, leisure, salary
 # and other, in Swedish.
@@ -54,11 +55,11 @@ def generate_transactions(users: DataFrame, categories: DataFrame, as_of, seed:
     in [as_of - DAYS_BACK, as_of], a size uniform in [MIN_SIZE, MAX_SIZE] rounded to cents,
     expense or income with equal odds, and a fixed description."""
     as_of = as_date(as_of)
-    owned = categories.where(F.col("user_id").isNotNull() & F.col("category_id").isNotNull())
+    owned = user_category_ids(categories).where(F.col("user_id").isNotNull() & F.col("category_id").isNotNull())
     # Number each user's categories 0, 1, ... by id, block-wise so a user with very many
     # categories is not one task.
     numbered = running_totals(
-        owned.select("user_id", "category_id"), ["user_id"], "category_id", sums={"_idx": F.lit(1).cast("long")}
+        owned, ["user_id"], "category_id", sums={"_idx": F.lit(1).cast("long")}
     ).select("user_id", "category_id", (F.col("_idx") - 1).alias("_idx"))
     counts = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     draws = (

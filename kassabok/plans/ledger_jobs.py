@@ -11,6 +11,7 @@ looking at it does not recompute the job. New rows are appended to the ledger ta
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,10 @@ from kassabok.functions.prefix import global_rank
 from kassabok.operators import balances, cascade, grouping, ingest, quality, synthetic
 from kassabok.plans.catalog import register_monthly_balance, register_negative_view
 from kassabok.session import work_dir
-from kassabok.sources import Ledger, load_ledger, read_table, table_path, write_table
-from kassabok.sources.tables import laid_out
+from kassabok.sources import Ledger, load_ledger, read_table, table_path
+from kassabok.sources.tables import laid_out, put_in_place, same_folder
 from kassabok.streaming import recording, sinks
 
-TX_COLUMNS = ["tx_id", "user_id", "category_id", "date", "amount", "description"]
-
 # Parameters of the registered runs.
 GENERATE_AS_OF = dt.date(2025, 12, 31)
 GENERATE_SEED = 42
@@ -49,7 +48,7 @@ def _save(df: DataFrame, out_root: str, name: str, mode: str = "overwrite", part
 def _with_appended(spark: SparkSession, root: str, out_root: str, name: str) -> DataFrame:
     """A stored table and the rows that earlier runs appended to it under out_root."""
     stored = read_table(spark, root, name)
-    return stored if out_root.rstrip("/") == root.rstrip("/") else stored.unionByName(read_table(spark, out_root, name))
+    return stored if same_folder(root, out_root) else stored.unionByName(read_table(spark, out_root, name))
 
 
 def _ledger_with_appended(spark: SparkSession, root: str, out_root: str) -> Ledger:
@@ -107,16 +106,17 @@ def bulk_load_ledger(spark: SparkSession, root: str, out_root: str | None = None
     if broken:
         detail = ", ".join(f"{r['rule']}={r['violations']}" for r in broken)
         raise LedgerRejected(f"bulk load refused, nothing written: {detail}")
-    # Warnings first: they are the only part that can still fail on the data.
     warned = balances.negative_balance_warnings(lg.transactions)
     warnings = assign_ids(warned, "tx_id", "warning_id", 0).select(
         "warning_id", "tx_id", "user_id", "message", F.date_trunc("second", F.current_timestamp()).alias("created_at")
     )
-    warnings = _save(warnings, out_root, "balance_warnings")
-    users = _save(lg.users, out_root, "budget_users")
-    cats = _save(lg.categories, out_root, "budget_categories")
-    tx = _save(lg.transactions, out_root, "budget_transactions")
-    return cascade.table_counts(Ledger(users, cats, tx, warnings), "rows_written")
+    # The tables are written aside and moved together, so a failed load leaves the ledger empty.
+    aside = f"{out_root.rstrip('/')}/_loading-{uuid.uuid4().hex[:12]}"
+    loaded = Ledger(lg.users, lg.categories, lg.transactions, warnings).frames()
+    for name, df in loaded.items():
+        _save(df, aside, name)
+    put_in_place(spark, aside, out_root, list(loaded))
+    return cascade.table_counts(load_ledger(spark, out_root), "rows_written")
 
 
 def add_users(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -125,7 +125,7 @@ def add_users(spark: SparkSession, root: str, out_root: str | None = None) -> Da
     users = _with_appended(spark, root, out_root, "budget_users")
     outcomes = ingest.add_users(read_table(spark, root, "user_signups"), users, largest_id(users, "user_id"))
     outcomes = _save(outcomes, out_root, "signup_outcomes")
-    write_table(outcomes.where("accepted").select("user_id", "name", "email"), out_root, "budget_users", "append")
+    sinks.append_batch(outcomes.where("accepted").select("user_id", "name", "email"), out_root, "budget_users")
     return outcomes
 
 
@@ -138,40 +138,19 @@ def add_categories(spark: SparkSession, root: str, out_root: str | None = None)
         largest_id(cats, "category_id"),
     )
     outcomes = _save(outcomes, out_root, "category_outcomes")
-    write_table(outcomes.where("accepted").select("category_id", "user_id", "name"), out_root, "budget_categories", "append")
+    sinks.append_batch(outcomes.where("accepted").select("category_id", "user_id", "name"), out_root, "budget_categories")
     return outcomes
 
 
-def _append_results(outcomes: DataFrame, out_root: str, warnings_after: int, **kwargs) -> None:
-    """Append accepted rows to transactions, warned rows to warnings and rejected
-    submissions (as typed, with their reason) to the quarantine."""
-    write_table(outcomes.where("accepted").select(*TX_COLUMNS), out_root, "budget_transactions", "append")
-    write_table(ingest.warnings_from_outcomes(outcomes, warnings_after, **kwargs), out_root, "balance_warnings", "append")
-    rejected = outcomes.where(~F.col("accepted")).select(
-        "seq", "user_id", "category_id", F.col("submitted_date").alias("date"),
-        F.col("submitted_amount").alias("amount"), "tx_type", "description", "reason",
-    )
-    write_table(rejected, out_root, "tx_quarantine", "append")
-
-
 def record_transactions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Sign, check and record submitted transactions; quarantine rejected ones; flag rows
-    that leave their user's balance below zero and append a warning for each."""
+    that leave their user's balance below zero and append a warning for each. Submissions that
+    any job has recorded in out_root before keep that outcome."""
     out_root = out_root or work_dir(spark, "record_transactions")
+    recorder = recording.Recorder(spark, root, out_root, table_path(root, "tx_submissions"))
     lg = _ledger_with_appended(spark, root, out_root)
-    checked = _save(
-        ingest.check_submissions(read_table(spark, root, "tx_submissions"), lg.users, lg.categories),
-        out_root, "checked_submissions",
-    )
-    openings = _save(ingest.stored_totals(lg.transactions), out_root, "opening_balances")
-    # One upper bound on the rows of every running total below, instead of a count each.
-    rows_bound = checked.count() + openings.count()
-    outcomes = _save(
-        ingest.post_submissions(checked, openings, largest_id(lg.transactions, "tx_id"), total_rows=rows_bound),
-        out_root, "record_outcomes",
-    )
-    _append_results(outcomes, out_root, largest_id(lg.warnings, "warning_id"), total_rows=rows_bound)
-    return outcomes.select(*ingest.OUTCOME_COLUMNS)
+    recorder.record(ingest.check_references(read_table(spark, root, "tx_submissions"), lg.users, lg.categories))
+    return recorder.outcomes().select(*ingest.OUTCOME_COLUMNS)
 
 
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -186,33 +165,24 @@ def batched_record_transactions(
     starts from the ids and balances that the one before it left, and appends its accepted
     rows and warnings before the next one starts.
 
-    Running the job again in the same out_root first finishes the batches of a run that
-    failed, as they were cut then. Otherwise it records what no batch has recorded yet, so
-    another number of batches never repeats a submission."""
+    Running the job again in the same out_root records what no job has recorded there yet: after
+    a failure the batches that are missing, later on new submissions in further batches. `batch`
+    is null for submissions that another job recorded."""
     out_root = out_root or work_dir(spark, "batched_record_transactions")
-    lg = load_ledger(spark, root)
-    recording.start(lg, out_root)
-    first = recording.next_batch(spark, out_root)
-    cut = sinks.read_if_exists(spark, table_path(out_root, "submission_batches"))
-    last = -1 if cut is None else cut.agg(F.max("batch")).first()[0]
-    if last is None or last < first:
-        checked = ingest.check_submissions(read_table(spark, root, "tx_submissions"), lg.users, lg.categories)
-        if first:
-            checked = checked.join(sinks.earlier_batches(spark, out_root, "stream_outcomes", first).select("seq"), "seq", "left_anti")
-        checked = _save(checked, out_root, "checked_submissions")
-        total = checked.count()
-        parts = min(batches, total)
-        last = first + parts - 1
-        number = F.lit(first) + F.floor((F.col("_n") - 1) * F.lit(parts) / F.lit(max(total, 1)))
-        numbered = global_rank(checked, "seq", "_n", total_rows=total).withColumn("batch", number.cast("int")).drop("_n")
-        if total:
-            cut = _save(numbered, out_root, "submission_batches", partition_by="batch")
-    for batch in range(first, last + 1):
-        recording.record_batch(cut.where(F.col("batch") == batch).drop("batch"), batch, out_root)
-    outcomes = sinks.earlier_batches(spark, out_root, "stream_outcomes", last + 1)
-    if outcomes is None:
-        outcomes = spark.createDataFrame([], "seq long, tx_id long, accepted boolean, reason string, balance decimal(16,2), warned boolean, _batch long")
-    return outcomes.select("seq", (F.col(sinks.BATCH) + 1).cast("int").alias("batch"), "tx_id", "accepted", "reason", "balance", "warned")
+    recorder = recording.Recorder(spark, root, out_root, table_path(root, "tx_submissions"))
+    lg = _ledger_with_appended(spark, root, out_root)
+    done = recorder.outcomes().agg(F.max("part")).first()[0] or 0
+    rest = ingest.check_references(read_table(spark, root, "tx_submissions"), lg.users, lg.categories)
+    rest = _save(recorder.unrecorded(rest), work_dir(spark, "unrecorded"), "tx_submissions")
+    total = rest.count()
+    parts = min(batches - done if done < batches else batches, total)
+    if total:
+        number = F.lit(done + 1) + F.floor((F.col("_n") - 1) * F.lit(parts) / F.lit(total))
+        numbered = global_rank(rest, "seq", "_n", total_rows=total).withColumn("batch", number.cast("int")).drop("_n")
+        cut = _save(numbered, work_dir(spark, "submission-batches"), "tx_submissions", partition_by="batch")
+        for batch in range(done + 1, done + parts + 1):
+            recorder.record(cut.where(F.col("batch") == batch).drop("batch"), part=batch, rows=-(-total // parts))
+    return recorder.outcomes().select("seq", F.col("part").alias("batch"), "tx_id", "accepted", "reason", "balance", "warned")
 
 
 def generate_test_data(
@@ -229,7 +199,7 @@ def generate_test_data(
         synthetic.generate_transactions(lg.users, lg.categories.unionByName(new_cats), as_of, seed),
         out_root, "generated_transactions",
     )
-    write_table(new_cats, out_root, "budget_categories", "append")
+    sinks.append_batch(new_cats, out_root, "budget_categories")
     # Arrival order of generated rows: by user, then draw number.
     as_checked = generated.select(
         (F.col("user_id") * F.lit(64) + F.col("draw")).alias("seq"), "user_id", "category_id", "date", "amount",
@@ -237,19 +207,14 @@ def generate_test_data(
         F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("submitted_date"),
         F.lit(None).cast("double").alias("submitted_amount"),
     )
-    openings = _save(ingest.stored_totals(lg.transactions), out_root, "opening_balances")
-    rows_bound = generated.count() + openings.count()
-    outcomes = _save(
-        ingest.post_submissions(as_checked, openings, largest_id(lg.transactions, "tx_id"), total_rows=rows_bound),
-        out_root, "generated_outcomes",
-    )
-    _append_results(outcomes, out_root, largest_id(lg.warnings, "warning_id"), total_rows=rows_bound)
+    # Every run adds rows anew, so each is a source of its own.
+    recording.Recorder(spark, root, out_root, f"generated {uuid.uuid4().hex}").record(as_checked, rows=generated.count())
     return generated.select("user_id", "category_id", "date", "amount", "description")
 
 
 def _write_ledger(spark: SparkSession, ledger: Ledger, root: str, out_root: str) -> Ledger:
     """Write a complete new ledger, warnings included; never over the one it is read from."""
-    if out_root.rstrip("/") == root.rstrip("/"):
+    if same_folder(root, out_root):
         raise ValueError("this job writes a new ledger: out_root must differ from the ledger folder")
     return Ledger(
         users=_save(ledger.users, out_root, "budget_users"),

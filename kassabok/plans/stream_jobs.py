@@ -17,7 +17,7 @@ from kassabok.functions.money import as_total, expense_part, income_part, warnin
 from kassabok.operators.ingest import check_references
 from kassabok.session import work_dir
 from kassabok.sources import load_ledger
-from kassabok.sources.tables import batch_path
+from kassabok.sources.tables import batch_path, table_path
 from kassabok.streaming import recording, sinks
 from kassabok.streaming.source import submission_stream
 
@@ -34,18 +34,16 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def _record_stream(
-    spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None, table: str = "tx_submissions",
+    spark: SparkSession, root: str, out_root: str, max_files_per_trigger: int | None, job: str, table: str = "tx_submissions",
     carry: tuple[str, ...] = (), created_at=None,
 ) -> DataFrame:
-    """Record a stream of submissions with their warnings; returns the outcome of every seq."""
+    """Record a stream of submissions with their warnings; returns the outcome of every seq.
+    Each job follows its table from a checkpoint of its own."""
+    recorder = recording.Recorder(spark, root, out_root, table_path(root, table))
     lg = load_ledger(spark, root)
-    recording.start(lg, out_root)
     checked = check_references(submission_stream(spark, root, max_files_per_trigger, table), lg.users, lg.categories, carry)
-    _run(
-        checked, lambda batch, batch_id: recording.record_batch(batch, batch_id, out_root, created_at),
-        f"{out_root}/_checkpoints/record",
-    )
-    return spark.read.parquet(batch_path(out_root, "stream_outcomes"))
+    _run(checked, lambda batch, batch_id: recorder.record(batch, created_at), f"{out_root}/_checkpoints/{job}")
+    return recorder.outcomes()
 
 
 def stream_record_transactions(
@@ -55,7 +53,7 @@ def stream_record_transactions(
     transactions table, with a warning for each that leaves its user below zero, and rejected
     ones to the quarantine, one partition per micro-batch."""
     out_root = out_root or work_dir(spark, "stream_record_transactions")
-    return _record_stream(spark, root, out_root, max_files_per_trigger).select(
+    return _record_stream(spark, root, out_root, max_files_per_trigger, "stream_record_transactions").select(
         "seq", "tx_id", "user_id", "category_id", "date", "amount", "accepted", "reason"
     )
 
@@ -66,7 +64,7 @@ def stream_balance_warnings(
     """The warnings raised while recording submissions: one for every accepted submission that
     leaves its user below zero, carrying balances across micro-batches and restarts."""
     out_root = out_root or work_dir(spark, "stream_balance_warnings")
-    return _record_stream(spark, root, out_root, max_files_per_trigger).where("warned").select(
+    return _record_stream(spark, root, out_root, max_files_per_trigger, "stream_balance_warnings").where("warned").select(
         "seq", "user_id", "balance", warning_message(F.col("balance")).alias("message")
     )
 
@@ -78,7 +76,7 @@ def stream_record_and_warn(
     transaction that causes it, stamped with that submission's arrival time."""
     out_root = out_root or work_dir(spark, "stream_record_and_warn")
     outcomes = _record_stream(
-        spark, root, out_root, max_files_per_trigger, "timed_submissions", ("arrived_at",), F.col("arrived_at")
+        spark, root, out_root, max_files_per_trigger, "stream_record_and_warn", "timed_submissions", ("arrived_at",), F.col("arrived_at")
     )
     return outcomes.select(
         "seq", "tx_id", "user_id", "category_id", "date", "amount", "balance", "accepted", "reason", "warning_id", "created_at"

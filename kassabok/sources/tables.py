@@ -27,6 +27,10 @@ def batch_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.batches.parquet"
 
 
+def same_folder(one: str, two: str) -> bool:
+    return one.rstrip("/") == two.rstrip("/")
+
+
 def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     try:
         return spark.read.parquet(path).schema
@@ -38,8 +42,10 @@ def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
         raise
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored table with its declared types, rows appended in batches included.
+def read_table(
+    spark: SparkSession, root: str, name: str, schema: T.StructType | None = None, batches: bool = True
+) -> DataFrame:
+    """Read a stored table with its declared types, by default with the rows appended in batches.
 
     A missing table reads as empty with the declared types. A stored column of another type
     (or a missing declared column) raises SchemaMismatch: nothing is cast silently.
@@ -47,9 +53,9 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     schema = schema or ALL_TABLES[name]
     path = table_path(root, name)
     stored = _stored_schema(spark, path)
-    if _stored_schema(spark, batch_path(root, name)) is not None:
-        batches = spark.read.schema(schema).parquet(batch_path(root, name)).select(schema.names)
-        return batches if stored is None else _typed(spark, path, name, stored, schema).unionByName(batches)
+    if batches and _stored_schema(spark, batch_path(root, name)) is not None:
+        added = spark.read.schema(schema).parquet(batch_path(root, name)).select(schema.names)
+        return added if stored is None else _typed(spark, path, name, stored, schema).unionByName(added)
     if stored is None:
         return spark.createDataFrame([], schema)
     return _typed(spark, path, name, stored, schema)
@@ -85,11 +91,31 @@ def laid_out(df: DataFrame, name: str) -> DataFrame:
     return df.sortWithinPartitions(*order) if order else df
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write a table as Parquet under root in its file order; returns its path."""
-    path = table_path(root, name)
-    laid_out(df, name).write.mode(mode).parquet(path)
-    return path
+def put_in_place(spark: SparkSession, staged_root: str, root: str, names: list[str]) -> None:
+    """Move tables from staged_root to root once all of them are written: all or none.
+
+    An (empty) table that is in the way is moved to staged_root. If a move fails, those before
+    it are taken back."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = paths(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moved: list[tuple[str, str]] = []
+
+    def move(source: str, target: str) -> None:
+        if not (files.exists(paths(source)) and files.rename(paths(source), paths(target))):
+            raise OSError(f"could not move {source} to {target}")
+        moved.append((source, target))
+
+    files.mkdirs(paths(root))
+    try:
+        for name in names:
+            target = table_path(root, name)
+            if files.exists(paths(target)):
+                move(target, table_path(staged_root, f"{name}.replaced"))
+            move(table_path(staged_root, name), target)
+    except Exception:
+        for source, target in reversed(moved):
+            files.rename(paths(target), paths(source))
+        raise
 
 
 @dataclass(frozen=True)

@@ -48,7 +48,7 @@ def test_generated_activity_ignores_partitioning(spark, small_root):
 def test_generate_job_records_rows(spark, small_root, tmp_path):
     out = str(tmp_path / "gen")
     generated = ledger_jobs.generate_test_data(spark, small_root, out_root=out)
-    written = spark.read.parquet(table_path(out, "budget_transactions"))
+    written = read_table(spark, out, "budget_transactions")
     assert written.count() == generated.count()
     base = read_table(spark, small_root, "budget_transactions").agg(F.max("tx_id")).first()[0]
     ids = written.agg(F.min("tx_id"), F.max("tx_id"), F.countDistinct("tx_id")).first()
