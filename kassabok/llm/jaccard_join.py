@@ -19,7 +19,6 @@ two sets differ in at least as many shingles as bits.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +33,8 @@ from kassabok.llm.staging import map_batches, staged
 
 # log2 of the counters that estimate how many documents hold a shingle (4 bytes each).
 COUNTER_BITS = 21
+# Parts in which the counters are added up.
+SLICES = 64
 MAX_MATCHES = 4
 # Cost of comparing two sets, in looked-up prefix entries.
 COMPARE_COST = 30
@@ -60,14 +61,22 @@ def _slot(grams: np.ndarray, bits: int) -> np.ndarray:
 
 
 def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> np.ndarray:
-    """For each of 2**bits hash slots, how often its shingles occur in all documents' sets.
+    """For each of 2**bits hash slots, how often its shingles occur in all documents' sets, cut off
+    at 65,535.
 
-    Each task fills one array, cut off at 65,535 per slot; arrays are added in a tree, so the
-    driver receives a few of this fixed size. They are written first, so that the workers that
-    count and those that add don't take up memory at the same time.
+    Each task counts in one array and sends it in compressed slices. Every slice is added up by
+    one task as it streams in, so the driver receives one array of this fixed size.
     """
+    width = max(1, (1 << bits) // SLICES)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(slices: Iterator[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        found = [(i, pa.compress(np.minimum(part, 65_535).astype(np.uint16).tobytes(), "zstd", asbytes=True)) for i, part in slices]
+        return pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.binary())], ["slice", "counts"])
+
+    def unpacked(counts: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(counts, 2 * width, "zstd", asbytes=True), np.uint16)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             slots: list[np.ndarray] = []
@@ -78,14 +87,25 @@ def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> n
                     slots = []
             if slots:
                 np.add.at(counts, np.concatenate(slots), 1)
-        yield pa.RecordBatch.from_arrays([pa.array([np.minimum(counts, 65_535).astype(np.uint16).tobytes()], pa.binary())], ["counts"])
+        if counts.any():
+            yield packed(enumerate(counts.reshape(-1, width)))
 
-    counted = staged(map_batches(docs.select("text"), run, "counts binary"), "shingle-counters")
-    if counted.isEmpty():
-        return np.zeros(1 << bits, np.uint32)
-    parts = counted.rdd.map(lambda row: np.frombuffer(row.counts, np.uint16).astype(np.uint32))
-    # Each level adds four arrays to one, so that a few reach the driver from any number of tasks.
-    return parts.treeReduce(np.add, depth=max(2, math.ceil(math.log(parts.getNumPartitions(), 4))))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                sums[i] = np.minimum(sums.get(i, np.uint32(0)) + unpacked(counts).astype(np.uint32), 65_535)
+        if sums:
+            yield packed(sums.items())
+
+    # Written first, so that the workers that count and those that add don't take up memory at the
+    # same time.
+    schema = "slice int, counts binary"
+    counted = staged(map_batches(docs.select("text"), count, schema), "shingle-counters")
+    total = np.zeros((1 << bits) // width * width, np.uint16).reshape(-1, width)
+    for row in map_batches(counted.repartition("slice"), add, schema).collect():
+        total[row.slice] = unpacked(row.counts)
+    return total.ravel()
 
 
 def _matches(counts: np.ndarray, base: int, needed: int) -> int:
@@ -180,17 +200,17 @@ def near_duplicates(
     counters = spark.sparkContext.broadcast(shingle_counters(docs, words, counter_bits))
     marks = staged(_prefixes(docs, counters, words, percent, counter_bits), "prefixes")
     counters.destroy()
-    nodes = marks.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.min(p).alias(p) for p in _PARITY])
+    # One document stands for all that have the same set.
+    first = staged(marks.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    distinct = marks.join(first.select("doc_id"), "doc_id", "left_semi")
+    nodes = distinct.select("node", "doc_id", *_PARITY)
 
-    entries = marks.where("node is not null").select(
-        "node", "size", "base", "matches", F.posexplode("prefix").alias("at", "gram")
-    )
-    shared = entries.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    entries = distinct.select("node", "size", "base", "matches", F.posexplode("prefix").alias("at", "gram"))
+    shared = entries.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     # `level` is the smallest m whose prefix holds the entry.
     entries = staged(
         entries.join(shared.select("gram"), "gram", "left_semi")
-        .select("gram", "node", "size", "matches", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).alias("level"))
-        .dropDuplicates(["gram", "node"]),
+        .select("gram", "node", "size", "matches", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).alias("level")),
         "prefix-entries",
     )
     alike = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b)")
