@@ -80,3 +80,55 @@ def monthly_balance_history(tx: DataFrame, arrivals: DataFrame, **kwargs) -> Dat
             "balance", "booked_balance", "warnings",
         )
     )
+
+
+def balance_as_known_on(tx: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Month-end balances by booking date as first known, and after each month whose late
+    arrivals changed them: user_id, booked_until, known_on, balance.
+
+    Both month ends run from the user's first to last month of arrival. A transaction without an
+    arrival day was always known.
+
+    Amounts are first added up per user, booking month and month of arrival. What counts on a
+    month end that is also the day of knowledge has reached the later of its two months by then,
+    so those balances are one running sum. An amount that arrives in a later month corrects the
+    month ends in between: for each month of arrival, running sums over the booking months.
+    The running sums see at most one row for each pair of months, however busy the account."""
+    known = tx.join(arrivals.select("tx_id", "arrived_on"), "tx_id", "left")
+    cells = known.groupBy("user_id", month_index(F.col("date")).alias("booked"), month_index(F.col("arrived_on")).alias("arrived")).agg(
+        as_total(F.sum("amount")).alias("amount")
+    )
+    user = Window.partitionBy("user_id")
+    first, last = F.min("arrived").over(user), F.max("arrived").over(user)
+    cells = (
+        cells.withColumns({"first": first, "last": last}).where(F.col("first").isNotNull())
+        .withColumn("booked", F.greatest("booked", "first")).withColumn("arrived", F.coalesce("arrived", "first"))
+        .where("booked <= last")
+    )
+
+    def until_next(rows: DataFrame, keys: list[str], end: F.Column) -> DataFrame:
+        """The running sum of `amount` in every month from its row's up to the next row's."""
+        line = Window.partitionBy(*keys).orderBy("month")
+        months = F.sequence("month", F.lead("month", 1).over(line) - 1)
+        rest = F.when(F.col("month") <= end, F.sequence("month", F.greatest("month", end)))
+        return (
+            rows.select("*", F.sum("amount").over(line).alias("sum"), F.coalesce(months, rest).alias("months"))
+            .select(*keys, F.explode("months").alias("month"), as_total(F.col("sum")).alias("amount"))
+        )
+
+    # A row of nothing in the first month, so that every month has a balance.
+    start = cells.select("user_id", F.col("first").alias("month"), "last", F.lit(0).cast("decimal(20,2)").alias("amount")).distinct()
+    reached = cells.select("user_id", F.greatest("booked", "arrived").alias("month"), "last", "amount").unionByName(start)
+    reached = reached.groupBy("user_id", "month", "last").agg(F.sum("amount").alias("amount"))
+    at_once = until_next(reached, ["user_id"], F.col("last")).select("user_id", "month", F.col("month").alias("arrived"), "amount")
+
+    late = cells.where("booked < arrived").groupBy("user_id", "arrived", F.col("booked").alias("month")).agg(F.sum("amount").alias("amount"))
+    corrections = until_next(late, ["user_id", "arrived"], F.col("arrived") - 1).where("amount != 0").select("user_id", "month", "arrived", "amount")
+
+    def month_end(index: str) -> F.Column:
+        return F.last_day(F.make_date(F.floor(F.col(index) / 12).cast("int"), (F.col(index) % 12 + 1).cast("int"), F.lit(1)))
+
+    return at_once.unionByName(corrections).select(
+        "user_id", month_end("month").alias("booked_until"), month_end("arrived").alias("known_on"),
+        as_total(F.sum("amount").over(Window.partitionBy("user_id", "month").orderBy("arrived"))).alias("balance"),
+    )

@@ -425,6 +425,33 @@ FROM budget_transactions t LEFT JOIN budget_categories c ON t.category_id = c.ca
 """
 
 
+def balance_as_known_on(spark: SparkSession, root: str) -> DataFrame:
+    return history.balance_as_known_on(
+        read_table(spark, root, "budget_transactions"), read_table(spark, root, "budget_arrivals")
+    )
+
+
+# Every pair of month ends per user, of which those stay that tell something new.
+BALANCE_AS_KNOWN_ON_SQL = """
+WITH t AS (
+  SELECT t.user_id, t.date, t.amount, v.arrived_on
+  FROM budget_transactions t LEFT JOIN budget_arrivals v ON t.tx_id = v.tx_id),
+m AS (
+  SELECT user_id, unnest(generate_series(date_trunc('month', min(arrived_on)), date_trunc('month', max(arrived_on)),
+                                         INTERVAL 1 MONTH)) AS start
+  FROM t WHERE arrived_on IS NOT NULL GROUP BY user_id),
+e AS (SELECT user_id, last_day(CAST(start AS DATE)) AS day FROM m),
+p AS (
+  SELECT b.user_id, b.day AS booked_until, k.day AS known_on,
+         coalesce(sum(CASE WHEN t.date <= b.day AND (t.arrived_on IS NULL OR t.arrived_on <= k.day) THEN t.amount END), 0) AS balance
+  FROM e b JOIN e k ON k.user_id = b.user_id AND k.day >= b.day JOIN t ON t.user_id = b.user_id
+  GROUP BY b.user_id, b.day, k.day),
+c AS (SELECT *, lag(balance) OVER (PARTITION BY user_id, booked_until ORDER BY known_on) AS before FROM p)
+SELECT user_id, booked_until, known_on, CAST(balance AS DECIMAL(20,2)) AS balance
+FROM c WHERE known_on = booked_until OR balance <> before
+"""
+
+
 def monthly_balance_history(spark: SparkSession, root: str) -> DataFrame:
     return history.monthly_balance_history(
         read_table(spark, root, "budget_transactions"), read_table(spark, root, "budget_arrivals")

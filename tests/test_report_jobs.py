@@ -34,6 +34,7 @@ CASES = [
     (report_jobs.ledger_integrity_audit, report_jobs.LEDGER_INTEGRITY_AUDIT_SQL),
     (report_jobs.account_statement, report_jobs.ACCOUNT_STATEMENT_SQL),
     (report_jobs.monthly_balance_history, report_jobs.MONTHLY_BALANCE_HISTORY_SQL),
+    (report_jobs.balance_as_known_on, report_jobs.BALANCE_AS_KNOWN_ON_SQL),
     (report_jobs.independent_account_groups, report_jobs.INDEPENDENT_ACCOUNT_GROUPS_SQL),
     (report_jobs.unusual_expenses, report_jobs.UNUSUAL_EXPENSES_SQL),
     (ledger_jobs.category_rename_merge, ledger_jobs.CATEGORY_RENAME_MERGE_SQL),
