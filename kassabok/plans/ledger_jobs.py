@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kassabok.functions.ids import assign_ids, largest_id
 from kassabok.functions.prefix import global_rank
-from kassabok.operators import balances, cascade, grouping, ingest, quality, synthetic
+from kassabok.operators import balances, cascade, grouping, importing, ingest, quality, synthetic
 from kassabok.plans.catalog import register_monthly_balance, register_negative_view
 from kassabok.session import work_dir
 from kassabok.sources import Ledger, load_ledger, read_table, table_path
@@ -212,6 +212,35 @@ def generate_test_data(
     return generated.select("user_id", "category_id", "date", "amount", "description")
 
 
+def import_ledger(
+    spark: SparkSession, root: str, incoming_root: str | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Add the users, categories and transactions of the ledger in incoming_root to this one, under
+    new ids, with a warning for each transaction that leaves its user below zero.
+
+    Returns one row per incoming row: table_name, old_id, new_id (null if rejected) and, for
+    accepted transactions, balance. Without incoming_root, a copy of this ledger is imported:
+    its users with an email are known, all others are new ones. Every run is an import of its own."""
+    out_root = out_root or work_dir(spark, "import_ledger")
+    incoming = load_ledger(spark, incoming_root or root)
+    stored = _ledger_with_appended(spark, root, out_root)
+    aside = work_dir(spark, "imported")
+    users = _save(importing.import_users(incoming.users, stored.users, largest_id(stored.users, "user_id")), aside, "users")
+    cats = _save(importing.import_categories(incoming.categories, users, largest_id(stored.categories, "category_id")), aside, "categories")
+    checked = _save(importing.import_transactions(incoming.transactions, users, cats), aside, "transactions")
+    recorder = recording.Recorder(spark, root, out_root, f"imported {uuid.uuid4().hex}")
+    # What is appended here must not change what is read above, so all of that is written first.
+    sinks.append_batch(users.where("accepted").select("user_id", "name", "email"), out_root, "budget_users")
+    sinks.append_batch(cats.where("accepted").select("category_id", "user_id", "name"), out_root, "budget_categories")
+    recorder.record(checked, rows=checked.count())
+    nothing = F.lit(None).cast("decimal(16,2)").alias("balance")
+    return (
+        users.select(F.lit("users").alias("table_name"), F.col("seq").alias("old_id"), F.col("user_id").alias("new_id"), nothing)
+        .unionByName(cats.select(F.lit("categories").alias("table_name"), F.col("seq").alias("old_id"), F.col("category_id").alias("new_id"), nothing))
+        .unionByName(recorder.outcomes().select(F.lit("transactions").alias("table_name"), F.col("seq").alias("old_id"), F.col("tx_id").alias("new_id"), "balance"))
+    )
+
+
 def _write_ledger(spark: SparkSession, ledger: Ledger, root: str, out_root: str) -> Ledger:
     """Write a complete new ledger, warnings included; never over the one it is read from."""
     if same_folder(root, out_root):
@@ -375,3 +404,28 @@ WITH g AS (
 SELECT *, (SELECT count(*) FROM budget_transactions t WHERE t.category_id = g.category_id) AS tx_moved
 FROM g WHERE category_id <> kept_id
 """
+
+# A copy of the ledger imported into itself: every row with its new id, transactions with balances.
+IMPORT_LEDGER_SQL = """
+WITH k AS (SELECT lower(strip_accents(email)) AS ek, min(user_id) AS known FROM budget_users WHERE email IS NOT NULL GROUP BY ek),
+u AS (
+  SELECT x.user_id AS old_id,
+         coalesce(known, (SELECT max(user_id) FROM budget_users) + row_number() OVER (PARTITION BY known IS NULL ORDER BY x.user_id)) AS new_id
+  FROM budget_users x LEFT JOIN k ON k.ek = lower(strip_accents(x.email))),
+c AS (
+  SELECT x.category_id AS old_id,
+         CASE WHEN u.new_id IS NOT NULL THEN (SELECT max(category_id) FROM budget_categories)
+              + row_number() OVER (PARTITION BY u.new_id IS NULL ORDER BY x.category_id) END AS new_id
+  FROM budget_categories x LEFT JOIN u ON u.old_id = x.user_id),
+m AS (
+  SELECT x.tx_id AS old_id, u.new_id AS user_id, x.amount, u.new_id IS NOT NULL AND c.new_id IS NOT NULL AS accepted
+  FROM budget_transactions x LEFT JOIN u ON u.old_id = x.user_id LEFT JOIN c ON c.old_id = x.category_id),
+s AS (SELECT user_id, sum(amount) AS opening FROM budget_transactions GROUP BY user_id),
+t AS (
+  SELECT old_id, (SELECT max(tx_id) FROM budget_transactions) + row_number() OVER (ORDER BY old_id) AS new_id,
+         coalesce(opening, 0) + sum(amount) OVER (PARTITION BY m.user_id ORDER BY old_id) AS balance
+  FROM m LEFT JOIN s ON s.user_id = m.user_id WHERE accepted)
+SELECT 'users' AS table_name, old_id, new_id, CAST(NULL AS DECIMAL(16,2)) AS balance FROM u
+UNION ALL SELECT 'categories', old_id, new_id, NULL FROM c
+UNION ALL SELECT 'transactions', m.old_id, t.new_id, CAST(t.balance AS DECIMAL(16,2)) FROM m LEFT JOIN t ON t.old_id = m.old_id
+"""

@@ -13,6 +13,7 @@ CASES = [
     (ledger_jobs.rejection_summary, ledger_jobs.REJECTION_SUMMARY_SQL),
     (ledger_jobs.add_users, ledger_jobs.ADD_USERS_SQL),
     (ledger_jobs.add_categories, ledger_jobs.ADD_CATEGORIES_SQL),
+    (ledger_jobs.import_ledger, ledger_jobs.IMPORT_LEDGER_SQL),
     (ledger_jobs.delete_users_cascade, ledger_jobs.DELETE_USERS_CASCADE_SQL),
     (ledger_jobs.delete_categories_cascade, ledger_jobs.DELETE_CATEGORIES_CASCADE_SQL),
     (ledger_jobs.load_ledger_tables, ledger_jobs.LOAD_LEDGER_TABLES_SQL),

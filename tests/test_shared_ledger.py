@@ -19,13 +19,14 @@ JOBS = {
     "once": ledger_jobs.record_transactions,
     "batched": lambda spark, root, out_root: ledger_jobs.batched_record_transactions(spark, root, 3, out_root),
     "generated": ledger_jobs.generate_test_data,
+    "imported": lambda spark, root, out_root: ledger_jobs.import_ledger(spark, root, out_root=out_root),
     "stream": stream_jobs.stream_record_transactions,
     "warnings": stream_jobs.stream_balance_warnings,
     "timed": stream_jobs.stream_record_and_warn,
 }
 ORDERS = [
     ["batched", "stream", "generated", "once", "timed"],
-    ["timed", "generated", "stream", "batched"],
+    ["timed", "imported", "stream", "batched"],
     ["generated", "once", "warnings", "timed", "generated", "stream"],
 ]
 
@@ -141,3 +142,25 @@ def test_failed_bulk_load_can_be_run_again(spark, small_root, tmp_path, monkeypa
     assert all(read_table(spark, out, name).isEmpty() for name in ("budget_users", "budget_categories", "budget_transactions", "balance_warnings"))
     counts = {r.table_name: r.rows_written for r in ledger_jobs.bulk_load_ledger(spark, small_root, out).collect()}
     assert counts["transactions"] == read_table(spark, small_root, "budget_transactions").count()
+
+
+def test_imported_rows_keep_their_references(spark, ledger, small_root):
+    """Each imported transaction belongs to the same person and label as in the old ledger."""
+    ids = ledger_jobs.import_ledger(spark, ledger, small_root, ledger)
+    new = {name: ids.where(F.col("table_name") == name).select("old_id", "new_id") for name in ("users", "categories", "transactions")}
+
+    def described(root, tx):
+        users = read_table(spark, root, "budget_users").select("user_id", F.col("name").alias("user"))
+        labels = read_table(spark, root, "budget_categories").select("category_id", F.col("name").alias("label"))
+        return tx.join(users, "user_id").join(labels, "category_id").select("old_id", "user", "label", "date", "amount", "description")
+
+    old = described(small_root, read_table(spark, small_root, "budget_transactions").withColumn("old_id", F.col("tx_id")))
+    moved = read_table(spark, ledger, "budget_transactions").join(new["transactions"], F.col("tx_id") == F.col("new_id"))
+    got = described(ledger, moved)
+    assert got.count() == old.count() > 0
+    assert got.drop("user").exceptAll(old.drop("user")).count() == 0
+    # People known by email keep the name stored here.
+    assert got.join(old.select("old_id", F.col("user").alias("was")), "old_id").where("user != was").count() == 0
+    for table, key in (("budget_users", "user_id"), ("budget_categories", "category_id")):
+        stored = read_table(spark, ledger, table)
+        assert stored.count() == stored.select(key).distinct().count()
