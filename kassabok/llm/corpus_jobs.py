@@ -136,5 +136,6 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     labels of the documents made from the pages."""
     pages, labels = read(spark, root, "pages"), read(spark, root, "labels")
     bad = F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False))
-    labelled = url_rules.split_url(pages).join(labels, _document_number() == F.col("doc_id")).select("host", "path", bad.alias("bad"))
+    numbered = url_rules.split_url(pages.select("url")).select("host", "path", _document_number().alias("doc_id"))
+    labelled = numbered.join(labels.select("doc_id", bad.alias("bad")), "doc_id").select("host", "path", "bad")
     return url_rules.judge(pages, URL_RULES, url_rules.mine_rules(labelled))
