@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kassabok.llm import bitmap
 from kassabok.llm.hashing import texts
+from kassabok.llm.skew import GROUP_ROWS, join_groups
 from kassabok.llm.staging import map_batches, staged
 
 PRIMES = (2147483647, 2147483629)
@@ -126,7 +127,9 @@ def _chunks(docs: DataFrame, wanted) -> DataFrame:
     return map_batches(keyed, run, "doc_id long, chunk int, part binary")
 
 
-def exact_duplicates(docs: DataFrame, *, long_chars: int = LONG_CHARS, primes: tuple[int, int] = PRIMES) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, *, long_chars: int = LONG_CHARS, primes: tuple[int, int] = PRIMES, group_rows: int = GROUP_ROWS
+) -> DataFrame:
     """Group documents whose texts are identical after lower-casing A-Z.
 
     Takes doc_id (unique BIGINT) and text; other columns are ignored. Returns one row per
@@ -137,7 +140,8 @@ def exact_duplicates(docs: DataFrame, *, long_chars: int = LONG_CHARS, primes: t
     marks = staged(fingerprints(docs, long_chars=long_chars, primes=primes), "fingerprints")
     key = ["fingerprint", "bytes"]
     groups = marks.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    repeated = marks.join(groups.where("group_size > 1").select(*key), key)
+    grouped = staged(join_groups(marks, groups, key, "group_size", group_rows=group_rows), "groups-of-copies")
+    repeated = grouped.where("group_size > 1").select("doc_id", *key)
     wanted = bitmap.build(repeated.select(F.xxhash64("doc_id").alias("key")))
     unequal = (
         _chunks(docs, wanted).join(repeated, "doc_id").groupBy(*key, "chunk")
@@ -145,10 +149,10 @@ def exact_duplicates(docs: DataFrame, *, long_chars: int = LONG_CHARS, primes: t
         .where("low != high").select(*key).distinct()
     )
     unequal = staged(unequal, "unequal-fingerprints")
-    result = marks.join(groups, key).select("doc_id", "keep_id", "group_size", *key)
+    result = grouped.select("doc_id", "keep_id", "group_size", *key)
     if not unequal.isEmpty():
         # Different texts under one fingerprint: tell them apart by the texts themselves.
-        clash = docs.join(marks.join(unequal, key), "doc_id").select(
+        clash = docs.select("doc_id", "text").join(marks.join(unequal, key), "doc_id").select(
             "doc_id", *key, F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("text")
         )
         exact = clash.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassabok.functions.prefix import running_totals
+from kassabok.llm.skew import join_groups
 from kassabok.llm.staging import staged
 
 MARKS = r"^[ \t]*(>[> \t]*)"
@@ -47,14 +48,17 @@ def _passages(lines: DataFrame) -> DataFrame:
     )
 
 
-def _line_authors(lines: DataFrame) -> DataFrame:
+def _line_authors(lines: DataFrame, block_messages: int) -> DataFrame:
     """message_id and author: the first message that wrote most lines of the outermost quote.
 
     A line belongs to the first message that wrote it, so a line that everyone writes has one
     author and costs one row. Ties go to the latest message.
     """
-    author = lines.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("author"))
-    found = lines.where("level = 1").join(author, "hash").where("author < message_id")
+    author = lines.where("level <= 1").groupBy("hash").agg(
+        F.min(F.when(F.col("level") == 0, F.col("message_id"))).alias("author"), F.count_if(F.col("level") == 1).alias("quoters")
+    )
+    quoted = lines.where("level = 1").select("message_id", "hash")
+    found = join_groups(quoted, author, ["hash"], "quoters", group_rows=block_messages).where("author < message_id")
     votes = found.groupBy("message_id", "author").agg(F.count("*").alias("n"))
     return votes.groupBy("message_id").agg(F.expr("max_by(author, struct(n, author))").alias("author"))
 
@@ -68,7 +72,9 @@ def reply_links(lines: DataFrame, *, block_messages: int = BLOCK_MESSAGES) -> Da
     """
     passages = staged(_passages(lines), "passages")
     whole = passages.groupBy("message_id").agg(F.xxhash64(F.lit("whole"), F.max_by("wrote", "level")).alias("passage"))
-    by_lines = _line_authors(lines).join(whole.withColumnRenamed("message_id", "author"), "author")
+    authors = staged(_line_authors(lines, block_messages), "line-authors")
+    replies = authors.groupBy("author").agg(F.count("*").alias("replies")).join(whole.withColumnRenamed("message_id", "author"), "author")
+    by_lines = join_groups(authors, replies, ["author"], "replies", group_rows=block_messages)
     wrote = passages.select("message_id", F.col("wrote").alias("passage")).unionByName(whole)
     quoted = passages.where("level > 0").select("message_id", F.col("quoted").alias("passage"), "level").unionByName(
         by_lines.select("message_id", "passage", F.lit(0).alias("level"))

@@ -17,8 +17,8 @@ def expected(rows):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"long_chars": 7}, {"primes": (3, 5)}],
-    ids=["production", "documents hashed in pieces", "fingerprints that clash"],
+    [{}, {"long_chars": 7}, {"primes": (3, 5)}, {"group_rows": 2}],
+    ids=["production", "documents hashed in pieces", "fingerprints that clash", "groups too large for one task"],
 )
 def test_groups_equal_texts(spark, options):
     rows = documents()
