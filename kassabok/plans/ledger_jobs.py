@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kassabok.functions.ids import assign_ids, largest_id
 from kassabok.functions.prefix import global_rank
-from kassabok.operators import balances, cascade, grouping, importing, ingest, quality, synthetic
+from kassabok.operators import balances, cascade, grouping, importing, ingest, quality, synthetic, versions
 from kassabok.plans.catalog import register_monthly_balance, register_negative_view
 from kassabok.session import work_dir
 from kassabok.sources import Ledger, load_ledger, read_table, table_path
@@ -158,6 +158,12 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rejection_summary(read_table(spark, root, "tx_submissions"), lg.users, lg.categories)
 
 
+def suspected_wrong_signs(spark: SparkSession, root: str, min_count: int = 5, share: float = 0.9) -> DataFrame:
+    lg = load_ledger(spark, root)
+    checked = ingest.check_submissions(read_table(spark, root, "tx_submissions"), lg.users, lg.categories)
+    return quality.suspected_wrong_signs(checked, lg.transactions, min_count, share)
+
+
 def batched_record_transactions(
     spark: SparkSession, root: str, batches: int = DEFAULT_BATCHES, out_root: str | None = None
 ) -> DataFrame:
@@ -241,6 +247,11 @@ def import_ledger(
     )
 
 
+def ledger_version_diff(spark: SparkSession, root: str, other_root: str) -> DataFrame:
+    """Every row added, removed or changed from the ledger in root to the one in other_root."""
+    return versions.ledger_diff(load_ledger(spark, root), load_ledger(spark, other_root))
+
+
 def _write_ledger(spark: SparkSession, ledger: Ledger, root: str, out_root: str) -> Ledger:
     """Write a complete new ledger, warnings included; never over the one it is read from."""
     if same_folder(root, out_root):
@@ -328,6 +339,18 @@ SELECT coalesce(reason, 'accepted') AS reason, count(*) AS submissions, count(DI
 FROM o GROUP BY ALL
 """
 
+# Submissions against the usual sign of their category (at least 5 amounts, 90 % of one sign).
+SUSPECTED_WRONG_SIGNS_SQL = f"""
+WITH o AS ({RECORD_TRANSACTIONS_SQL}),
+u AS (
+  SELECT category_id, sign(amount) AS usual, count(*) AS usual_count,
+         sum(count(*)) OVER (PARTITION BY category_id) AS total
+  FROM budget_transactions WHERE amount <> 0 GROUP BY category_id, sign(amount))
+SELECT o.seq, o.user_id, o.category_id, t.tx_type, o.amount, u.usual_count, CAST(2 * o.amount AS DECIMAL(12,2)) AS balance_error
+FROM o JOIN u ON o.category_id = u.category_id JOIN (SELECT DISTINCT seq, tx_type FROM tx_submissions) t ON t.seq = o.seq
+WHERE o.accepted AND total >= 5 AND usual_count * 10 >= total * 9 AND o.amount <> 0 AND sign(o.amount) <> usual
+"""
+
 # Every sign-up's outcome with the user id it is given.
 ADD_USERS_SQL = """
 WITH c AS (

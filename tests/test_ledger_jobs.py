@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     (ledger_jobs.record_transactions, ledger_jobs.RECORD_TRANSACTIONS_SQL),
     (ledger_jobs.rejection_summary, ledger_jobs.REJECTION_SUMMARY_SQL),
+    (ledger_jobs.suspected_wrong_signs, ledger_jobs.SUSPECTED_WRONG_SIGNS_SQL),
     (ledger_jobs.add_users, ledger_jobs.ADD_USERS_SQL),
     (ledger_jobs.add_categories, ledger_jobs.ADD_CATEGORIES_SQL),
     (ledger_jobs.import_ledger, ledger_jobs.IMPORT_LEDGER_SQL),
