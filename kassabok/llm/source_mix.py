@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from heapq import heapify, heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,6 @@ RUN_DOCS = 1 << 15
 PRECISION = 1 << 40
 # Rows up to which a table may be broadcast.
 BROADCAST_ROWS = 100_000
-MERGES = "array<struct<own bigint, other bigint, first boolean>>"
 
 
 def merge_steps(weights: Sequence[float]) -> list[list[tuple[int, int, bool]]]:
@@ -105,7 +105,10 @@ def mix_sources(
     if missing := [source for source in sizes if source not in weights]:
         raise ValueError(f"no target weight for sources {missing}")
     steps = merge_steps([weights[source] for source in sizes])
-    merges = spark.createDataFrame(list(zip(sizes, steps, strict=True)), f"mixed string, merges {MERGES}")
+    # An Arrow table reaches Spark without Python workers, which a list of rows would start.
+    step = pa.struct([("own", pa.int64()), ("other", pa.int64()), ("first", pa.bool_())])
+    named = [[dict(zip(step.names, merge, strict=True)) for merge in path] for path in steps]
+    merges = spark.createDataFrame(pa.table({"mixed": pa.array(sizes, pa.string()), "merges": pa.array(named, pa.list_(step))}))
     merges = F.broadcast(merges) if len(sizes) <= BROADCAST_ROWS else merges
     runs = sum(row["docs"] for row in found) // run_docs + 1
 

@@ -4,12 +4,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from kassabok.llm.source_mix import MERGES, PARTS, merge_steps, mix_sources, slot_of
+from kassabok.llm.source_mix import PARTS, merge_steps, mix_sources, slot_of
 
 
 def slots(spark, weights, parts):
     """(slot, source) of the first parts of every source, in slot order."""
-    steps = spark.createDataFrame(list(enumerate(merge_steps(weights))), f"source int, merges {MERGES}")
+    steps = spark.createDataFrame(list(enumerate(merge_steps(weights))), "source int, merges array<struct<own: long, other: long, first: boolean>>")
     rows = steps.select("source", "merges", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     return sorted(map(tuple, rows.select(slot_of(F.col("part"), F.col("merges")), "source").collect()))
 
