@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassabok.operators import analytics, grouping, history, quality, reports
+from kassabok.operators import analytics, grouping, history, quality, reports, spellings
 from kassabok.sources import load_ledger, read_table
 
 AS_OF = dt.date(2025, 6, 30)
@@ -512,3 +512,22 @@ g AS (
 SELECT e.tx_id, e.user_id, e.date, g.category, e.expense, CAST(g.mills / 1000 AS DECIMAL(12,3)) AS typical
 FROM e JOIN g ON e.user_id = g.user_id AND e.k = g.k WHERE e.expense * 1000 > 10 * g.mills
 """
+
+
+def similar_descriptions(spark: SparkSession, root: str, factor: float = 10) -> DataFrame:
+    return spellings.similar_descriptions(read_table(spark, root, "budget_transactions"), factor)
+
+
+SIMILAR_DESCRIPTIONS_SQL = """
+WITH d AS (
+  SELECT description, count(*) AS uses, nfc_normalize(lower(nfc_normalize(trim(description)))) AS form,
+         regexp_replace(description, '[^0-9]', '', 'g') AS digits
+  FROM budget_transactions WHERE trim(description) != '' GROUP BY description),
+pairs AS (
+  SELECT a.description, a.uses, b.description AS correction, b.uses AS correction_uses, a.form != b.form AS error
+  FROM d a JOIN d b ON a.digits = b.digits AND b.uses >= 10 * a.uses
+  WHERE a.form = b.form
+     OR (length(a.form) >= 5 AND length(b.form) >= 5 AND damerau_levenshtein(a.form, b.form) = 1))
+SELECT description, uses, correction, correction_uses FROM pairs
+QUALIFY row_number() OVER (PARTITION BY description ORDER BY error, correction_uses DESC, correction) = 1
+"""

@@ -37,6 +37,7 @@ CASES = [
     (report_jobs.balance_as_known_on, report_jobs.BALANCE_AS_KNOWN_ON_SQL),
     (report_jobs.independent_account_groups, report_jobs.INDEPENDENT_ACCOUNT_GROUPS_SQL),
     (report_jobs.unusual_expenses, report_jobs.UNUSUAL_EXPENSES_SQL),
+    (report_jobs.similar_descriptions, report_jobs.SIMILAR_DESCRIPTIONS_SQL),
     (ledger_jobs.category_rename_merge, ledger_jobs.CATEGORY_RENAME_MERGE_SQL),
     (balance_jobs.running_balance, balance_jobs.RUNNING_BALANCE_SQL),
     (balance_jobs.negative_balance_warnings, balance_jobs.NEGATIVE_BALANCE_WARNINGS_SQL),
