@@ -1,6 +1,10 @@
+import math
 import random
+from collections import Counter
 
-from kassabok.llm.importance import _kth, resample
+import pytest
+
+from kassabok.llm.importance import BUCKET_BITS, _kth, resample
 from tests.llm.corpus import frame, words
 
 
@@ -31,3 +35,25 @@ def test_kth_row(spark):
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     for k in (1, 700, 1500, 3000):
         assert _kth(keys, k) == ordered[k - 1][::-1]
+
+
+def test_weights_are_log_ratios_of_shares(spark):
+    """Few words, so that no two of them or of their pairs share a bucket."""
+    rnd = random.Random(6)
+    bodies = {i: rnd.choices(["ab", "cd", "ef", "gh"], weights=[4, 2, 1, 1 + i % 2 * 5], k=rnd.randrange(12)) for i in range(120)}
+    labels = spark.createDataFrame([(i, i % 2, int(i % 10 == 1)) for i in range(60)], "doc_id long, quality int, toxic int")
+    good = [i for i in range(60) if i % 2 and i % 10 != 1]
+
+    def features(i):
+        """Words and pairs; a single word is also counted as a pair that lacks its second word."""
+        body = bodies[i]
+        return body + ([tuple(body)] if len(body) == 1 else list(zip(body, body[1:])))
+
+    raw, target = Counter(f for i in bodies for f in features(i)), Counter(f for i in good for f in features(i))
+    buckets = 1 << BUCKET_BITS
+
+    def weight(f):
+        return math.log((1 + target[f]) / (buckets + target.total())) - math.log((1 + raw[f]) / (buckets + raw.total()))
+
+    got = {r.doc_id: r.log_weight for r in resample(frame(spark, [(i, " ".join(b)) for i, b in bodies.items()]), labels).collect()}
+    assert got == pytest.approx({i: sum(map(weight, features(i))) for i in bodies})
