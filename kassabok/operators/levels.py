@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from math import lcm
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,16 +25,23 @@ def level_starts(series: Sequence[int], penalty: Fraction) -> tuple[int, ...]:
     n = len(series)
     if n < 2 * MIN_RUN:
         return (0,)
-    sums, squares = [0, *accumulate(series)], [0, *accumulate(x * x for x in series)]
-    per_run = penalty * sum((b - a) ** 2 for a, b in zip(series, series[1:])) / (2 * (n - 1))
-    # Cost, runs and starts of the best division of the first `end` values. The squares belong to
-    # every division, so a run only takes off what its mean explains.
-    best = {0: (Fraction(0), 0, ())}
+    sums = [0, *accumulate(series)]
+    # All costs are multiplied by the same number, which makes them whole.
+    neighbours = 2 * (n - 1) * penalty.denominator
+    whole = lcm(*range(MIN_RUN, n + 1))
+    per_run = penalty.numerator * sum((b - a) ** 2 for a, b in zip(series, series[1:])) * whole
+    weights = [0, *(whole * neighbours // size for size in range(1, n + 1))]
+    # Cost, number of runs, starts of all but the last run and start of the last one, for the best
+    # division of the first `end` values. The squares belong to every division, so a run only takes
+    # off what its mean explains.
+    best = {0: (0, 0, (), ())}
     for end in range(MIN_RUN, n + 1):
-        best[end] = min(
-            (cost + per_run - Fraction((sums[end] - sums[start]) ** 2, end - start), runs + 1, (*starts, start))
-            for start, (cost, runs, starts) in best.items() if start <= end - MIN_RUN
+        upto = sums[end]
+        cost, runs, starts, start = min(
+            (cost + per_run - (upto - sums[start]) ** 2 * weights[end - start], runs + 1, starts, start)
+            for start, (cost, runs, starts, _) in best.items() if start <= end - MIN_RUN
         )
+        best[end] = cost, runs, (*starts, start), start
     return best[n][2]
 
 
