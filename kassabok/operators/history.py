@@ -22,14 +22,15 @@ def account_statement(
     tx_id. user_id, year and month choose the rows listed; the balance counts earlier rows too.
 
     The balance is the total of the user's earlier days plus a running total within the day, so
-    a busy account is spread over its days, and a busy day over blocks."""
+    a busy account is spread over its days, and a busy day over blocks. The total of earlier days
+    sees one row for each day of a user."""
     if user_id is not None:
         tx = tx.where(F.col("user_id") == user_id)
     if year is not None and 1 <= year < dt.MAXYEAR:
         # Later years can't change a listed balance; this filter reaches the scan.
         tx = tx.where(F.col("date") < F.lit(dt.date(year + 1, 1, 1)))
-    days = tx.groupBy("user_id", "date").agg(F.sum("amount").alias("_day")).withColumn("_at", F.unix_date("date"))
-    before = running_totals(days, ["user_id"], "_at", sums={"_before": F.col("_day")}, inclusive=False, **kwargs)
+    earlier = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    before = tx.groupBy("user_id", "date").agg(F.sum("amount").alias("_day")).withColumn("_before", F.sum("_day").over(earlier))
     rows = running_totals(tx, ["user_id", "date"], "tx_id", sums={"_within": F.col("amount")}, **kwargs)
     if year is not None:
         rows = rows.where(F.year("date") == year)
