@@ -13,8 +13,8 @@ from kassabok.sources import Ledger
 RANGE_IDS = 1 << 12
 
 
-def _changed_ranges(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Id ranges whose rows differ, by two independent hashes over all rows of each range."""
+def _compared_ranges(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every id range and whether its rows are the same, by two independent hashes over all of them."""
 
     def digests(table: DataFrame, sign: int) -> DataFrame:
         rows = table.select("range", F.xxhash64("id", "row").alias("one"), F.xxhash64(F.lit(1), "row", "id").alias("two"))
@@ -24,22 +24,27 @@ def _changed_ranges(old: DataFrame, new: DataFrame) -> DataFrame:
 
     both = digests(old, 1).unionByName(digests(new, -1))
     same = (F.sum("rows") == 0) & (F.bit_xor("one") == 0) & (F.bit_xor("two") == 0)
-    return both.groupBy("range").agg(same.alias("same")).where("NOT same").select("range")
+    return both.groupBy("range").agg(same.alias("same"))
 
 
 def table_diff(old: DataFrame, new: DataFrame, *, range_ids: int = RANGE_IDS) -> DataFrame:
     """Rows of two versions of a table that differ, by the id in its first column: id, change
     (added, removed or changed) and changed_columns, in alphabetical order.
 
-    Two nulls are equal, and texts compare by code points. Only id ranges with a difference are
-    joined row by row, so comparing versions that are mostly equal moves few rows.
+    Two nulls are equal, and texts compare by code points. Where most id ranges are the same, only
+    the others are joined row by row. To pick those, all rows have to move once more, so it isn't
+    done where most ranges differ.
     """
     key, *columns = old.columns
     at = F.floor(F.col(key) / range_ids).alias("range")
     old, new = (table.select(F.col(key).alias("id"), at, F.struct(*columns).alias("row")) for table in (old, new))
-    ranges = _changed_ranges(old, new)
-    before = old.join(ranges, "range", "left_semi").select("id", F.col("row").alias("before"))
-    after = new.join(ranges, "range", "left_semi").select("id", F.col("row").alias("after"))
+    ranges = _compared_ranges(old, new).checkpoint()
+    found = ranges.agg(F.count("*").alias("all"), F.count_if("same").alias("same")).first()
+    if found["same"] * 2 > found["all"]:
+        changed = ranges.where("NOT same").select("range")
+        old, new = (table.join(changed, "range", "left_semi") for table in (old, new))
+    before = old.select("id", F.col("row").alias("before"))
+    after = new.select("id", F.col("row").alias("after"))
     differs = F.array_compact(F.array(*[
         F.when(~F.col("before")[name].eqNullSafe(F.col("after")[name]), F.lit(name)) for name in sorted(columns)
     ]))
