@@ -138,14 +138,18 @@ def _score(evidence: Column, n_toks: Column, total_docs: float, vocab: float) ->
 
 
 def _best_groups(pairs: DataFrame, key: str, token_counts: DataFrame, groups: DataFrame, total_docs: float, vocab: float) -> DataFrame:
-    """The best-scoring group of every key among the pairs (key, group_id, own_name, toks)."""
-    words = pairs.select(key, "group_id", "own_name", F.size("toks").alias("n_toks"), F.explode("toks").alias("token"))
-    evidence = words.join(token_counts, ["token", "group_id"], "left").groupBy(key, "group_id", "own_name", "n_toks").agg(
+    """The best-scoring group of every key among the pairs (key, group_id, toks).
+
+    Words that a group doesn't know add nothing to its score, so only the direction, which every
+    pair has, goes on without a count."""
+    words = pairs.select(key, "group_id", F.size("toks").alias("n_toks"), F.explode("toks").alias("token"))
+    told = words.join(token_counts, ["token", "group_id"], "left").where(F.col("n_tg").isNotNull() | F.col("token").startswith("#"))
+    evidence = told.groupBy(key, "group_id", "n_toks").agg(
         F.sum(F.log(F.coalesce(F.col("n_tg"), F.lit(0)) + 1)).alias("_ll"),
         F.count("n_tg").alias("matched_tokens"),
     )
     scored = evidence.join(groups, "group_id").select(
-        key, "own_name", "group_name", "matched_tokens", _score(F.col("_ll"), F.col("n_toks"), total_docs, vocab).alias("score")
+        key, "group_id", "group_name", "matched_tokens", _score(F.col("_ll"), F.col("n_toks"), total_docs, vocab).alias("score")
     )
     best = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("group_name").asc())
     return scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r")
@@ -195,11 +199,12 @@ def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFr
     own = name_groups(categories).where(F.col("user_id").isNotNull()).groupBy("user_id", "group_id").agg(
         F.min("name").alias("own_name")
     )
-    own_best = _best_groups(subs.join(own, "user_id"), "seq", *model)
+    own_best = _best_groups(subs.join(own.select("user_id", "group_id"), "user_id"), "seq", *model)
     others = subs.join(own.select("user_id").distinct(), "user_id", "left_anti").select("seq", "toks")
-    candidates = _candidate_groups(others.select("toks").distinct(), *model).withColumn("own_name", F.lit(None).cast("string"))
+    candidates = _candidate_groups(others.select("toks").distinct(), *model)
     other_best = others.join(_best_groups(candidates, "toks", *model), "toks").drop("toks")
-    return subs.join(own_best.unionByName(other_best), "seq", "left").select(
+    best = subs.join(own_best.unionByName(other_best), "seq", "left")
+    return best.join(own, ["user_id", "group_id"], "left").select(
         "seq", "user_id", "description",
         F.coalesce(F.col("own_name"), F.col("group_name")).alias("suggested_category"),
         F.col("own_name").isNotNull().alias("owned_by_user"),

@@ -92,3 +92,20 @@ def test_split_paths_of_derived_inputs_are_exact(spark, small_root):
     split = ingest.record_transactions(subs, lg.users, lg.categories, lg.transactions, 0, block_rows=5, max_hot_keys=1000)
     outcome = ["seq", "tx_id", "balance", "warned", "reason"]
     assert _rows(split, outcome) == _rows(plain, outcome)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_inputs_get_enough_partitions(spark):
+    session = spark.newSession()
+    running_totals(session.range(10), ["id"], "id", sums={"n": F.lit(1)}, total_rows=100 << 18)
+    running_totals(session.range(10), ["id"], "id", sums={"n": F.lit(1)}, total_rows=10)
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "100"
+
+
+def test_small_keys_of_a_large_input_are_not_cut(spark):
+    rows = spark.range(100).selectExpr("id", "id % 50 AS key")
+    got = running_totals(rows, ["key"], "id", sums={"n": F.lit(1)}, block_rows=10)
+    assert "_blk" not in _plan(got) and {r.n for r in got.collect()} == {1, 2}

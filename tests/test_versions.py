@@ -24,3 +24,10 @@ def test_lists_every_difference_and_no_more(spark):
 
 def test_a_ledger_equals_itself(spark, small_root):
     assert ledger_jobs.ledger_version_diff(spark, small_root, small_root).isEmpty()
+
+
+def test_rows_move_once_where_most_ranges_differ(spark):
+    old, new = (spark.range(1000).selectExpr("id", f"id + {n} AS amount") for n in (0, 1))
+    found = table_diff(old, new, range_ids=10)
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.where("change = 'changed'").count() == 1000
