@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kassabok.functions.dates import as_date
 from kassabok.functions.prefix import global_rank, running_totals
 from kassabok.operators.reports import user_category_ids
+from kassabok.session import bound_tasks
 
 # Names of the five starter categories added to every user: food, rent, leisure, salary
 # and other, in Swedish.
@@ -61,6 +62,7 @@ def generate_transactions(users: DataFrame, categories: DataFrame, as_of, seed:
     numbered = running_totals(
         owned, ["user_id"], "category_id", sums={"_idx": F.lit(1).cast("long")}
     ).select("user_id", "category_id", (F.col("_idx") - 1).alias("_idx"))
+    bound_tasks(users.sparkSession, ROWS_PER_USER * users.count())
     counts = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     draws = (
         users.select("user_id").where(F.col("user_id").isNotNull()).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kassabok.functions.ids import assign_ids
 from kassabok.functions.prefix import block_width, running_totals
-from kassabok.operators import balances, quality
+from kassabok.operators import balances, ingest, quality, synthetic
 from kassabok.sources import read_table
 
 
@@ -79,7 +79,6 @@ def test_sparse_order_values_stay_exact(spark):
 
 def test_split_paths_of_derived_inputs_are_exact(spark, small_root):
     """Episodes and ingest balances split with tiny blocks equal their unsplit results."""
-    from kassabok.operators import ingest
     from kassabok.sources import load_ledger
 
     lg = load_ledger(spark, small_root)
@@ -109,3 +108,19 @@ def test_small_keys_of_a_large_input_are_not_cut(spark):
     rows = spark.range(100).selectExpr("id", "id % 50 AS key")
     got = running_totals(rows, ["key"], "id", sums={"n": F.lit(1)}, block_rows=10)
     assert "_blk" not in _plan(got) and {r.n for r in got.collect()} == {1, 2}
+
+
+def test_a_sequence_over_all_rows_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    ranked = running_totals(session.range(4096), [], "id", sums={"n": F.lit(1)}, block_rows=1024)
+    assert ranked.where("n <> id + 1").isEmpty()
+    assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1024
+
+
+def test_generated_rows_get_enough_partitions(spark):
+    session = spark.newSession()
+    users = session.range(60_000).withColumnRenamed("id", "user_id")
+    synthetic.generate_transactions(users, users.selectExpr("user_id", "user_id AS category_id"), "2025-12-31", 1)
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "12"
