@@ -124,3 +124,12 @@ def test_generated_rows_get_enough_partitions(spark):
     users = session.range(60_000).withColumnRenamed("id", "user_id")
     synthetic.generate_transactions(users, users.selectExpr("user_id", "user_id AS category_id"), "2025-12-31", 1)
     assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "12"
+
+
+def test_submissions_get_enough_partitions(spark):
+    session = spark.newSession()
+    submissions = session.range(3_000_000).selectExpr(
+        "id AS seq", "id AS user_id", "id AS category_id", "'2025-01-01' AS date", "1D AS amount", "'income' AS tx_type", "'' AS description"
+    )
+    ingest.check_references(submissions, submissions.select("user_id"), submissions.select("category_id"))
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "12"
