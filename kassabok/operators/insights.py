@@ -19,6 +19,9 @@ DECAY = 0.6
 # Share of the risk score that rests on how often a user's past months had warnings.
 WARNING_WEIGHT = 0.2
 
+# Most (word, name group) counts that every task gets whole.
+MAX_FREQUENT = 100_000
+
 
 def forecast_monthly_expense(tx: DataFrame, categories: DataFrame, as_of) -> DataFrame:
     """Expected expense per user and category name group for the month after as_of: an
@@ -141,9 +144,13 @@ def _best_groups(pairs: DataFrame, key: str, token_counts: DataFrame, groups: Da
     """The best-scoring group of every key among the pairs (key, group_id, toks).
 
     Words that a group doesn't know add nothing to its score, so only the direction, which every
-    pair has, goes on without a count."""
+    pair has, goes on without a count. Frequent counts are looked up where the pairs are: most
+    words of a text have one, and only the others are moved to their counts."""
     words = pairs.select(key, "group_id", F.size("toks").alias("n_toks"), F.explode("toks").alias("token"))
-    told = words.join(token_counts, ["token", "group_id"], "left").where(F.col("n_tg").isNotNull() | F.col("token").startswith("#"))
+    counted = ["token", "group_id"]
+    frequent = F.broadcast(token_counts.where("frequent").select(*counted, "n_tg"))
+    others = words.join(frequent, counted, "left_anti").join(token_counts.where("not frequent").select(*counted, "n_tg"), counted, "left")
+    told = words.join(frequent, counted).unionByName(others.where(F.col("n_tg").isNotNull() | F.col("token").startswith("#")))
     evidence = told.groupBy(key, "group_id", "n_toks").agg(
         F.sum(F.log(F.coalesce(F.col("n_tg"), F.lit(0)) + 1)).alias("_ll"),
         F.count("n_tg").alias("matched_tokens"),
@@ -185,9 +192,11 @@ def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFr
     token_counts, groups = category_model(tx, categories)
     # The model and the tokenized submissions are read several times below: compute each
     # once and cut its lineage.
-    token_counts, groups = token_counts.checkpoint(), groups.checkpoint()
+    groups = groups.checkpoint()
+    total_docs, total_tokens = (float(total or 1) for total in groups.agg(F.sum("docs"), F.sum("tokens")).first())
+    # All counts add up to total_tokens, so no more than MAX_FREQUENT of them are this large.
+    token_counts = token_counts.withColumn("frequent", F.col("n_tg") >= total_tokens / MAX_FREQUENT).checkpoint()
     vocab = float(token_counts.select("token").distinct().count())
-    total_docs = float(groups.agg(F.sum("docs")).first()[0] or 1)
     model = (token_counts, groups, total_docs, vocab)
     subs = submissions.dropDuplicates(["seq"]).select(
         "seq", "user_id", "description",
@@ -200,7 +209,7 @@ def suggest_categories(tx: DataFrame, categories: DataFrame, submissions: DataFr
         F.min("name").alias("own_name")
     )
     own_best = _best_groups(subs.join(own.select("user_id", "group_id"), "user_id"), "seq", *model)
-    others = subs.join(own.select("user_id").distinct(), "user_id", "left_anti").select("seq", "toks")
+    others = subs.join(own.select("user_id").distinct(), "user_id", "left_anti").select("seq", "toks").checkpoint()
     candidates = _candidate_groups(others.select("toks").distinct(), *model)
     other_best = others.join(_best_groups(candidates, "toks", *model), "toks").drop("toks")
     best = subs.join(own_best.unionByName(other_best), "seq", "left")

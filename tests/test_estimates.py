@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kassabok.functions.text import match_key
 from kassabok.operators import analytics, insights
-from kassabok.sources import load_ledger
+from kassabok.sources import load_ledger, read_table
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +159,16 @@ def test_users_without_categories_get_the_best_of_all_names(spark):
         best = max(score(name, toks) for name in names)
         assert abs(row.score - best) < 1e-4 and abs(score(row.suggested_category, toks) - best) < 1e-9
         assert not row.owned_by_user
+
+
+def test_frequent_counts_are_looked_up_in_place(spark, small_root, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lg, subs = load_ledger(session, small_root), read_table(session, small_root, "tx_submissions")
+    found = []
+    for most in (1, 100_000):
+        monkeypatch.setattr(insights, "MAX_FREQUENT", most)
+        got = insights.suggest_categories(lg.transactions, lg.categories, subs)
+        assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
+        found.append(sorted(map(tuple, got.select("seq", "suggested_category", "score", "matched_tokens").collect())))
+    assert found[0] and found[0] == found[1]
