@@ -105,7 +105,7 @@ def test_rows_added_by_hand_count(spark, small_root, tmp_path):
         read_table(spark, small_root, name).write.parquet(table_path(root, name))
     stream_jobs.stream_record_and_warn(spark, root, out_root=root)
     last = read_table(spark, root, "budget_transactions").agg(F.max("tx_id")).first()[0]
-    extra = read_table(spark, small_root, "budget_transactions").limit(1).withColumn("tx_id", F.lit(last + 10))
+    extra = read_table(spark, small_root, "budget_transactions").limit(1).withColumn("tx_id", F.lit(last + 10).cast("long"))
     extra.write.mode("append").parquet(table_path(root, "budget_transactions"))
     result = ledger_jobs.record_transactions(spark, root, out_root=root)
     assert result.agg(F.min("tx_id")).first()[0] == last + 11
